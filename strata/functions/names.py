@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+# Ship this module's functions to Python workers by value, so executors need no
+# installed copy of the package to run the normal-form helper.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Characters that table storage rejects in a column name; each becomes one underscore.
 UNSAFE_NAME_CHARACTERS = " ,;{}()\n\t="
 _UNSAFE = re.compile(r"[ ,;{}()\n\t=]")
