@@ -60,6 +60,8 @@ def _norm(value):
         return float(f"{value:.9g}")
     if isinstance(value, Decimal):
         return float(f"{float(value):.9g}")
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
@@ -68,8 +70,6 @@ def _norm(value):
         return value.replace(tzinfo=None).isoformat()
     if isinstance(value, date):
         return value.isoformat()
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
     return value
 
 
