@@ -255,3 +255,9 @@ DIM_COUNTRY_SQL = (f"WITH {_SILVER_PANEL_CTE}\n"
 DIM_YEAR_SQL = f"WITH {_SILVER_PANEL_CTE}\nSELECT DISTINCT CAST(year AS INTEGER) AS year FROM silver_panel"
 DIM_DEATH_CAUSE_SQL = (f"WITH {_SILVER_DEATHS_CTE}\n"
                        "SELECT DISTINCT cause_of_death_description FROM silver_deaths")
+
+BRONZE_LOAD_SQL = """
+SELECT 'bronze_alcohol_consumption_gdp' AS table_name, CAST(7 AS INTEGER) AS column_count,
+       CAST(count(*) AS BIGINT) AS row_count FROM consumption_panel
+UNION ALL SELECT 'bronze_happiness_alcohol_consumption', 9, count(*) FROM happiness_snapshot
+UNION ALL SELECT 'bronze_alcohol_specific_deaths', 27, count(*) FROM specific_deaths"""

@@ -106,3 +106,16 @@ def commits_per_branch_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     run = run_folder(spark, "commits_per_branch_hour")
     run_hourly_counts(stream_raw(spark, source_dir, "catalog_commits"), f"{run}/checkpoint")
     return read_table(spark, HOURLY_TABLE)
+
+
+# ---------------------------------------------------------------------------------------
+# The same results in SQL over the landed table, computed in one batch.
+
+COMMIT_STREAM_DEDUP_SQL = "SELECT DISTINCT ON (commit_id) * FROM catalog_commits"
+
+COMMITS_PER_BRANCH_HOUR_SQL = """
+WITH commits AS (SELECT DISTINCT ON (commit_id) * FROM catalog_commits WHERE author_time IS NOT NULL)
+SELECT branch, date_trunc('hour', author_time) AS window_start,
+       date_trunc('hour', author_time) + INTERVAL 1 HOUR AS window_end,
+       CAST(count(*) AS BIGINT) AS commits, CAST(sum(len(operations)) AS BIGINT) AS operations
+FROM commits GROUP BY 1, 2, 3"""
