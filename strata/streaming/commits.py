@@ -15,18 +15,23 @@ STATE_TABLE = "catalog_current_state"
 HOURLY_TABLE = "catalog_commits_per_branch_hour"
 
 
-def dedup_commits(stream: DataFrame, redelivery_window: str = "7 days") -> DataFrame:
+def dedup_commits(stream: DataFrame, redelivery_window: str | None = None) -> DataFrame:
     """Drop redelivered copies: the first row of each commit_id passes.
 
-    Copies repeat ``committed_at`` exactly, so the watermark on it bounds the state: a
-    commit id is remembered for ``redelivery_window`` of receipt time.
+    By default every commit id seen is remembered (the state holds ids only), so a copy
+    arriving any time later, or commits arriving out of order, never cause a loss or a
+    repeat. With ``redelivery_window`` the ids are forgotten once the watermark on
+    ``committed_at`` passes them; use it only when copies and late commits are known to
+    arrive within that window.
     """
+    if redelivery_window is None:
+        return stream.dropDuplicates(["commit_id"])
     return (stream.withWatermark("committed_at", redelivery_window)
             .dropDuplicatesWithinWatermark(["commit_id"]))
 
 
 def run_commit_dedup(stream: DataFrame, output_path: str, checkpoint: str,
-                     redelivery_window: str = "7 days") -> None:
+                     redelivery_window: str | None = None) -> None:
     """Append each commit once to a Parquet folder (the file sink commits exactly once)."""
     query = (dedup_commits(stream, redelivery_window).writeStream.format("parquet")
              .option("path", output_path).option("checkpointLocation", checkpoint)
