@@ -36,19 +36,32 @@ def unique_commits(commits: DataFrame) -> DataFrame:
     return commits.dropDuplicates(["commit_id"])
 
 
-def flatten_operations(commits: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per operation: commit columns, ``op_index`` (0-based) and operation fields."""
+_OP_FIELDS = {
+    "op_type": "operations.type",
+    "table_key": "operations.key.elements",
+    "content_type": "operations.content.type",
+    "metadata_location": "operations.content.metadataLocation",
+    "snapshot_id": "operations.content.snapshotId",
+    "schema_id": "operations.content.schemaId",
+    "spec_id": "operations.content.specId",
+    "sort_order_id": "operations.content.sortOrderId",
+}
+STATE_OP_FIELDS = ("op_type", "table_key", "content_type", "metadata_location", "snapshot_id")
+
+
+def flatten_operations(commits: DataFrame, extra: tuple[str, ...] = (),
+                       fields: tuple[str, ...] = tuple(_OP_FIELDS)) -> DataFrame:
+    """One row per operation: commit columns, ``op_index`` (0-based) and operation fields.
+
+    Only the requested operation fields are read: they are taken as parallel arrays
+    (``operations.type``, ``operations.content.snapshotId``, ...) so the Parquet scan
+    prunes the nested columns it does not need, then zipped and exploded with positions.
+    """
     base = ["commit_id", "branch", "committed_at", *extra]
-    exploded = commits.select(*base, F.posexplode("operations").alias("op_index", "op"))
-    return exploded.select(
-        *base, F.col("op_index").cast("int").alias("op_index"),
-        F.col("op.type").alias("op_type"), F.col("op.key.elements").alias("table_key"),
-        F.col("op.content.type").alias("content_type"),
-        F.col("op.content.metadataLocation").alias("metadata_location"),
-        F.col("op.content.snapshotId").alias("snapshot_id"),
-        F.col("op.content.schemaId").alias("schema_id"),
-        F.col("op.content.specId").alias("spec_id"),
-        F.col("op.content.sortOrderId").alias("sort_order_id"))
+    zipped = F.arrays_zip(*[F.col(_OP_FIELDS[f]).alias(f) for f in fields])
+    exploded = commits.select(*base, F.posexplode(zipped).alias("op_index", "op"))
+    return exploded.select(*base, F.col("op_index").cast("int").alias("op_index"),
+                           *[F.col(f"op.{f}").alias(f) for f in fields])
 
 
 def build_current_state(commits: DataFrame) -> DataFrame:
@@ -57,7 +70,7 @@ def build_current_state(commits: DataFrame) -> DataFrame:
     Order is committed_at, then commit_id, then position; UNCHANGED operations are
     ignored. Redelivered copies produce the same maximum, so no dedup pass is needed.
     """
-    ops = flatten_operations(commits).where(F.col("op_type").isin(*CHANGE_TYPES))
+    ops = flatten_operations(commits, fields=STATE_OP_FIELDS).where(F.col("op_type").isin(*CHANGE_TYPES))
     last = ops.groupBy("branch", "table_key").agg(F.max(F.struct(
         "committed_at", "commit_id", "op_index", "op_type", "content_type", "metadata_location",
         "snapshot_id")).alias("last"))
@@ -128,7 +141,9 @@ def publish_log_current(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_publish_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Puts, deletes, first and last put, and distinct authors per branch and table key."""
-    ops = (flatten_operations(unique_commits(read_commits(spark, source_dir)), extra=("author",))
+    commits = read_commits(spark, source_dir).select("commit_id", "branch", "committed_at", "author",
+                                                      "operations")
+    ops = (flatten_operations(unique_commits(commits), extra=("author",), fields=("op_type", "table_key"))
            .where(F.col("op_type").isin(*CHANGE_TYPES)))
     is_put = F.col("op_type") == "PUT"
     return ops.groupBy("branch", "table_key").agg(

@@ -44,6 +44,10 @@ def replace_table(df: DataFrame, name: str, root: str | None = None,
     spark = df.sparkSession
     base = (root or lake_root(spark)).rstrip("/")
     location = f"{base}/{name}/{uuid.uuid4().hex}"
+    if partition_by:
+        # One shuffle by the partition columns lets AQE write few, well-sized files per
+        # partition value while still splitting an oversized value over several tasks.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.catalog import CHANGE_TYPES, STATE_COLUMNS, flatten_operations
+from strata.plans.catalog import CHANGE_TYPES, STATE_COLUMNS, STATE_OP_FIELDS, flatten_operations
 from strata.session import checkpoint_root, run_folder
 from strata.sources.raw import stream_raw
 from strata.sources.tables import read_table
@@ -45,7 +45,7 @@ def current_state_updates(stream: DataFrame) -> DataFrame:
     The maximum of (committed_at, commit_id, position) is order-independent, so commits
     arriving out of order and redelivered copies give the same state.
     """
-    ops = flatten_operations(stream).where(F.col("op_type").isin(*CHANGE_TYPES))
+    ops = flatten_operations(stream, fields=STATE_OP_FIELDS).where(F.col("op_type").isin(*CHANGE_TYPES))
     last = ops.groupBy("branch", "table_key").agg(F.max(F.struct(
         "committed_at", "commit_id", "op_index", "op_type", "content_type", "metadata_location",
         "snapshot_id")).alias("last"))
