@@ -46,6 +46,12 @@ def edit_distance_pairs(left: DataFrame, right: DataFrame, key: str, text: str,
     ``left`` and ``right`` each hold distinct ``(key, text)`` rows. Distance is counted in
     Unicode code points on ``text``.
     """
+    # Strings whose lengths differ by more than max_distance cannot match: keep only right
+    # rows whose length is within reach of some left length (one row per length).
+    reach = (left.select(F.length(text).alias("__len")).distinct()
+             .select(F.explode(F.sequence(F.col("__len") - max_distance,
+                                          F.col("__len") + max_distance)).alias("__len")).distinct())
+    right = right.join(reach, F.length(right[text]) == reach["__len"], "left_semi")
     lv = deletion_variants(left, key, text, max_distance).withColumnRenamed("key", "left_key")
     rv = deletion_variants(right, key, text, max_distance).withColumnRenamed("key", "right_key")
     candidates = lv.join(rv, "variant").select("left_key", "right_key").distinct()

@@ -52,3 +52,20 @@ def global_rank(df: DataFrame, order_cols: list[Column], rank_col: str = "rank",
     return (ordered.join(F.broadcast(offsets), "__pid")
             .withColumn(rank_col, F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__pos") + 1)
             .drop("__pid", "__pos", "__offset"))
+
+
+def dense_rank_per_group(df: DataFrame, group_cols: list[str], value_col: str,
+                         descending: bool = True, rank_col: str = "rank") -> DataFrame:
+    """Dense rank of ``value_col`` within each group, without a per-group window.
+
+    Distinct (group, value) pairs are numbered in one global order (group, then value);
+    a value's dense rank is its number minus the first number of its group, plus one.
+    Group keys and values must be non-null.
+    """
+    values = df.select(*group_cols, value_col).distinct()
+    value_order = F.col(value_col).desc() if descending else F.col(value_col).asc()
+    numbered = global_rank(values, [*[F.col(g).asc() for g in group_cols], value_order], "__n")
+    first = numbered.groupBy(*group_cols).agg(F.min("__n").alias("__first"))
+    ranks = numbered.join(first, group_cols).select(
+        *group_cols, value_col, (F.col("__n") - F.col("__first") + 1).cast("int").alias(rank_col))
+    return df.join(ranks, [*group_cols, value_col])

@@ -20,7 +20,7 @@ from strata.plans.specs import (BANDS, DEATHS, DIM_COUNTRY_COLUMNS, FACT_CONSUMP
                                 FACT_DEATHS_COLUMNS, FACT_HAPPINESS_COLUMNS, PANEL, RAW_BANDS,
                                 SNAPSHOT, SNAPSHOT_YEAR, DatasetSpec)
 from strata.sources.raw import read_raw
-from strata.sources.tables import replace_table
+from strata.sources.tables import layer_inventory, replace_table
 
 # ---------------------------------------------------------------------------------------
 # Builders
@@ -107,18 +107,20 @@ def gold_frames(panel: DataFrame, snapshot: DataFrame, deaths: DataFrame) -> dic
 
 def bronze_load(spark: SparkSession, source_dir: str, root: str | None = None,
                 database: str | None = None) -> DataFrame:
-    """Land the three raw inputs as bronze tables; one row per table with its counts."""
-    rows = []
+    """Land the three raw inputs as bronze tables, then list the namespace's bronze tables.
+
+    One row per landed table with its column count and full row count.
+    """
+    columns = {}
     for spec in (PANEL, SNAPSHOT, DEATHS):
         written = replace_table(bronze_frame(spark, source_dir, spec), spec.bronze_table, root,
                                 database=database)
-        rows.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(spec.bronze_table).alias("table_name"),
-            F.lit(len(written.columns)).cast("int").alias("column_count"), "row_count"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        columns[spec.bronze_table] = len(written.columns)
+    landed = layer_inventory(spark, database, layers=("bronze",)).where(
+        F.col("table_name").isin(*columns))
+    column_count = F.create_map(*[F.lit(x) for kv in columns.items() for x in kv])
+    return landed.select("table_name", column_count[F.col("table_name")].cast("int").alias("column_count"),
+                         "row_count")
 
 
 def _silver_job(spark: SparkSession, source_dir: str, spec: DatasetSpec, root: str | None,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.plans.medallion import _SILVER_PANEL_CTE, _SILVER_SNAPSHOT_CTE, silver_frame
 from strata.plans.specs import PANEL, SNAPSHOT
-from strata.operators.rank import global_rank, top_k_per_group
+from strata.operators.rank import dense_rank_per_group, global_rank, top_k_per_group
 from strata.sources.raw import read_raw
 
 
@@ -121,8 +121,7 @@ def gdp_rank_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     gdp = (silver.where(F.col("country_code").isNotNull() & F.col("year").isNotNull()
                         & ~F.isnan("gdp_per_capita_ppp"))
            .groupBy("year", "country_code").agg(F.max("gdp_per_capita_ppp").alias("gdp")))
-    w = Window.partitionBy("year").orderBy(F.col("gdp").desc())
-    return gdp.select("year", "country_code", "gdp", F.dense_rank().over(w).cast("int").alias("rank"))
+    return dense_rank_per_group(gdp, ["year"], "gdp").select("year", "country_code", "gdp", "rank")
 
 
 def consumption_gdp_correlation(spark: SparkSession, source_dir: str) -> DataFrame:

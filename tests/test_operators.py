@@ -210,3 +210,14 @@ def test_window_free_latest_equals_window(spark):
     w = Window.partitionBy("code").orderBy(F.col("year").desc(), F.col("v").desc())
     by_window = df.withColumn("r", F.row_number().over(w)).where("r = 1").select("code", "v")
     assert sorted(latest.collect()) == sorted(by_window.collect())
+
+
+def test_dense_rank_per_group_equals_window(spark):
+    rnd = random.Random(9)
+    rows = [(rnd.choice([2000, 2001, 2002]), f"c{i}", float(rnd.randint(0, 30))) for i in range(1500)]
+    df = spark.createDataFrame(rows, "year int, code string, gdp double")
+    from strata.operators.rank import dense_rank_per_group
+    got = dense_rank_per_group(df, ["year"], "gdp").select("year", "code", "gdp", "rank")
+    w = Window.partitionBy("year").orderBy(F.col("gdp").desc())
+    expected = df.select("year", "code", "gdp", F.dense_rank().over(w).cast("int").alias("rank"))
+    assert sorted(got.collect()) == sorted(expected.collect())
