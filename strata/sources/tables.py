@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,20 +34,26 @@ def _ddl(schema: T.StructType) -> str:
 
 def replace_table(df: DataFrame, name: str, root: str | None = None,
                   partition_by: tuple[str, ...] | list[str] = (),
-                  database: str | None = None) -> DataFrame:
+                  database: str | None = None,
+                  observe: tuple[Observation, list[Column]] | None = None) -> DataFrame:
     """Create or wholly replace table ``name`` with the rows and schema of ``df``.
 
     Returns the table as read back, columns in ``df``'s order. With ``partition_by`` the
     files are laid out one folder per value (a null forms its own partition) and a filter
-    on the partition column reads only the matching folders.
+    on the partition column reads only the matching folders. ``observe`` attaches
+    aggregate metrics (such as a row count and fingerprint) that are computed during the
+    write itself, in its final stage, instead of by a second scan.
     """
     spark = df.sparkSession
     base = (root or lake_root(spark)).rstrip("/")
     location = f"{base}/{name}/{uuid.uuid4().hex}"
+    columns = df.columns
     if partition_by:
         # One shuffle by the partition columns lets AQE write few, well-sized files per
         # partition value while still splitting an oversized value over several tasks.
         df = df.hint("rebalance", *partition_by)
+    if observe is not None:
+        df = df.observe(observe[0], *observe[1])
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -62,7 +68,7 @@ def replace_table(df: DataFrame, name: str, root: str | None = None,
               f"{partition_clause} LOCATION '{location_literal}'")
     if partition_by:
         spark.catalog.recoverPartitions(qualified)
-    return read_table(spark, name, database).select(*[F.col(_quote(c)) for c in df.columns])
+    return read_table(spark, name, database).select(*[F.col(_quote(c)) for c in columns])
 
 
 def read_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
