@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.clean import drop_duplicate_rows as drop_equal_rows
@@ -218,11 +218,11 @@ def approx_top_table_keys(spark: SparkSession, source_dir: str, share: float = 0
     aggregation (one row per key and task crosses the shuffle), which is already as
     cheap as a sketch here and gives exact counts; keys at or above the share are kept.
     """
-    ops = read_commits(spark, source_dir).select(F.explode("operations.key.elements").alias("table_key"))
+    commits = read_commits(spark, source_dir)
+    total = commits.agg(F.sum(F.size("operations"))).first()[0] or 0
+    ops = commits.select(F.explode("operations.key.elements").alias("table_key"))
     per_key = ops.groupBy("table_key").agg(F.count(F.lit(1)).alias("operations"))
-    total = F.sum("operations").over(Window.partitionBy())
-    return (per_key.withColumn("__total", total)
-            .where(F.col("operations") >= F.col("__total") * F.lit(share))
+    return (per_key.where(F.col("operations") >= F.lit(total * share))
             .select("table_key", F.col("operations").cast("double").alias("operations")))
 
 

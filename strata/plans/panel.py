@@ -67,8 +67,8 @@ def continent_year_consumption(spark: SparkSession, source_dir: str) -> DataFram
     return (rows.groupBy("continent", "year")
             .agg(F.count_distinct("country_code").alias("countries"),
                  F.sum("population").alias("population"),
-                 (F.sum(F.col("total_alcohol_consumption_per_capita") * F.col("population"))
-                  / F.sum("population")).alias("consumption")))
+                 F.try_divide(F.sum(F.col("total_alcohol_consumption_per_capita") * F.col("population")),
+                              F.sum("population")).alias("consumption")))
 
 
 def latest_year_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -224,7 +224,8 @@ CONTINENT_BACKFILL_SQL = f"WITH {_BACKFILL_CTE}\nSELECT * FROM backfill"
 CONTINENT_YEAR_CONSUMPTION_SQL = f"""WITH {_BACKFILL_CTE}
 SELECT continent, year, CAST(count(DISTINCT country_code) AS BIGINT) AS countries,
        CAST(sum(population) AS BIGINT) AS population,
-       sum(total_alcohol_consumption_per_capita * population) / sum(population) AS consumption
+       CASE WHEN sum(population) <> 0
+            THEN sum(total_alcohol_consumption_per_capita * population) / sum(population) END AS consumption
 FROM backfill WHERE country_code IS NOT NULL AND continent IS NOT NULL
 GROUP BY continent, year"""
 
