@@ -131,6 +131,7 @@ def drop_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def commit_payload_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each received commit once, with its branch and its JSON commit body."""
     return build_payloads(read_commits(spark, source_dir))
 
 

@@ -43,12 +43,14 @@ def distinct_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def deaths_by_cause_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deaths and rows per year, sex and cause, summed over areas and codes."""
     rows = with_year_int(silver_frame(spark, source_dir, DEATHS))
     return (rows.groupBy(F.col("yr").alias("year"), "sex", "cause_of_death_description")
             .agg(_deaths_sum().alias("deaths"), F.count(F.lit(1)).alias("rows")))
 
 
 def deaths_by_area_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deaths and rows per registration area and year, all causes and sexes together."""
     rows = with_year_int(silver_frame(spark, source_dir, DEATHS))
     return (rows.groupBy("area_code", F.col("yr").alias("year"))
             .agg(F.max("area_name").alias("area_name"), _deaths_sum().alias("deaths"),
@@ -63,6 +65,7 @@ def top_areas_by_deaths(spark: SparkSession, source_dir: str, k: int = 10) -> Da
 
 
 def deaths_yoy_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deaths per cause and year beside the previous year's deaths and the change."""
     rows = with_year_int(silver_frame(spark, source_dir, DEATHS))
     yearly = rows.groupBy("cause_of_death_description", F.col("yr").alias("year")).agg(
         _deaths_sum().alias("deaths"))
@@ -85,6 +88,7 @@ def build_long_bands(silver_deaths: DataFrame) -> DataFrame:
 
 
 def deaths_long_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty age-band columns of silver deaths as one row per band."""
     return build_long_bands(silver_frame(spark, source_dir, DEATHS))
 
 

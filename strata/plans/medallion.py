@@ -153,6 +153,7 @@ def _gold_job(df: DataFrame, name: str, root: str | None, database: str | None)
 
 def fact_alcohol_consumption_gdp(spark: SparkSession, source_dir: str, root: str | None = None,
                                  database: str | None = None) -> DataFrame:
+    """Country-year consumption fact, replacing ``gold_fact_alcohol_consumption_gdp``."""
     df = build_fact_consumption(silver_frame(spark, source_dir, PANEL),
                                 silver_frame(spark, source_dir, SNAPSHOT))
     return _gold_job(df, "gold_fact_alcohol_consumption_gdp", root, database)
@@ -161,6 +162,7 @@ def fact_alcohol_consumption_gdp(spark: SparkSession, source_dir: str, root: str
 def fact_happiness_alcohol_consumption(spark: SparkSession, source_dir: str,
                                        root: str | None = None, database: str | None = None,
                                        year: int = SNAPSHOT_YEAR) -> DataFrame:
+    """Happiness fact dated ``year``, replacing ``gold_fact_happiness_alcohol_consumption``."""
     df = build_fact_happiness(silver_frame(spark, source_dir, SNAPSHOT),
                               silver_frame(spark, source_dir, PANEL), year=year)
     return _gold_job(df, "gold_fact_happiness_alcohol_consumption", root, database)
@@ -176,24 +178,28 @@ def fact_happiness_distinct_lookup(spark: SparkSession, source_dir: str,
 
 def fact_alcohol_specific_deaths(spark: SparkSession, source_dir: str, root: str | None = None,
                                  database: str | None = None) -> DataFrame:
+    """Wide deaths fact, replacing ``gold_fact_alcohol_specific_deaths``."""
     df = build_fact_deaths(silver_frame(spark, source_dir, DEATHS))
     return _gold_job(df, "gold_fact_alcohol_specific_deaths", root, database)
 
 
 def dim_country(spark: SparkSession, source_dir: str, root: str | None = None,
                 database: str | None = None) -> DataFrame:
+    """Distinct (code, name, continent) tuples of the silver panel, replacing ``gold_dim_country``."""
     df = build_dim_country(silver_frame(spark, source_dir, PANEL))
     return _gold_job(df, "gold_dim_country", root, database)
 
 
 def dim_year(spark: SparkSession, source_dir: str, root: str | None = None,
              database: str | None = None) -> DataFrame:
+    """Distinct years of the silver panel, replacing ``gold_dim_year``."""
     df = build_dim_year(silver_frame(spark, source_dir, PANEL))
     return _gold_job(df, "gold_dim_year", root, database)
 
 
 def dim_death_cause(spark: SparkSession, source_dir: str, root: str | None = None,
                     database: str | None = None) -> DataFrame:
+    """Distinct cause descriptions of the silver deaths, replacing ``gold_dim_death_cause``."""
     df = build_dim_death_cause(silver_frame(spark, source_dir, DEATHS))
     return _gold_job(df, "gold_dim_death_cause", root, database)
 

@@ -43,6 +43,7 @@ def build_match_report(snapshot_names: DataFrame, panel_names: DataFrame) -> Dat
 
 
 def snapshot_match_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each snapshot country name matches the panel: exactly, after normalizing, or not at all."""
     return build_match_report(_snapshot_names(spark, source_dir), _panel_names(spark, source_dir))
 
 

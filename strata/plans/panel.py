@@ -57,6 +57,7 @@ def _next_year(yearly: DataFrame) -> DataFrame:
 
 
 def continent_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver panel rows with each code's latest known continent carried onto all its rows."""
     return build_continent_backfill(silver_frame(spark, source_dir, PANEL))
 
 
@@ -80,6 +81,7 @@ def latest_year_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def consumption_yoy_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean consumption per code and year beside the previous year's value and the change."""
     return build_yoy_change(yearly_consumption(silver_frame(spark, source_dir, PANEL)))
 
 

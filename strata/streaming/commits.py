@@ -94,12 +94,14 @@ def run_hourly_counts(stream: DataFrame, checkpoint: str, table: str = HOURLY_TA
 
 
 def commit_stream_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed commits streamed into a clean folder, each commit once."""
     run = run_folder(spark, "commit_stream_dedup")
     run_commit_dedup(stream_raw(spark, source_dir, "catalog_commits"), f"{run}/clean", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/clean")
 
 
 def commit_stream_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The catalog's current state kept up to date from the streamed commits."""
     checkpoint_root(spark)
     run = run_folder(spark, "commit_stream_current_state")
     run_current_state(stream_raw(spark, source_dir, "catalog_commits"), f"{run}/checkpoint")
@@ -107,6 +109,7 @@ def commit_stream_current_state(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def commits_per_branch_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commits and operations per branch and UTC hour of author time, from the stream."""
     checkpoint_root(spark)
     run = run_folder(spark, "commits_per_branch_hour")
     run_hourly_counts(stream_raw(spark, source_dir, "catalog_commits"), f"{run}/checkpoint")

@@ -44,8 +44,10 @@ def _silver_job(spark: SparkSession, source_dir: str, spec: DatasetSpec, name: s
 
 
 def streaming_silver_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The silver panel maintained from a stream of raw panel rows."""
     return _silver_job(spark, source_dir, PANEL, "streaming_silver_panel")
 
 
 def streaming_silver_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The silver deaths table maintained from a stream of raw deaths rows."""
     return _silver_job(spark, source_dir, DEATHS, "streaming_silver_deaths")
