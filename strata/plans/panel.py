@@ -1,5 +1,5 @@
-"""Analyses of the consumption panel: continent backfill, year-on-year change, gaps,
-rankings, correlations, quantiles and coverage.
+"""Analyses of the consumption panel and the happiness snapshot: continent backfill,
+year-on-year change, gaps, rankings, correlations, quantiles, coverage and summaries.
 
 Every job reads the landed inputs from ``source_dir`` and returns a DataFrame. Series
 jobs first reduce the panel to one value per (country code, year), so windows and joins
@@ -152,6 +152,21 @@ def happiness_by_consumption_decile(spark: SparkSession, source_dir: str) -> Dat
                  F.min("servings").alias("min_servings"), F.max("servings").alias("max_servings")))
 
 
+def region_happiness_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per snapshot region: countries, mean happiness, mean servings by drink and mean GDP.
+
+    Every silver snapshot row counts once; a null region forms its own group.
+    """
+    snapshot = silver_frame(spark, source_dir, SNAPSHOT)
+    return snapshot.groupBy("region_name").agg(
+        F.count_distinct("country_name").alias("countries"), F.count(F.lit(1)).alias("rows"),
+        F.avg("happiness_score").alias("avg_happiness"),
+        F.avg("beer_consumption_per_capita").alias("avg_beer_servings"),
+        F.avg("spirit_consumption_per_capita").alias("avg_spirit_servings"),
+        F.avg("wine_consumption_per_capita").alias("avg_wine_servings"),
+        F.avg("gdp_per_capita").alias("avg_gdp_per_capita"))
+
+
 def country_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year range of each code in the raw panel and in how many years each measure exists."""
     raw = read_raw(spark, source_dir, PANEL.raw_table).where(F.col("code").isNotNull())
@@ -302,6 +317,13 @@ SELECT CAST(floor((r - 1) * 10 / n) + 1 AS INTEGER) AS decile, CAST(count(*) AS
        CAST(max(servings) AS INTEGER) AS max_servings
 FROM ranked GROUP BY 1"""
 
+REGION_HAPPINESS_SUMMARY_SQL = f"""WITH {_SILVER_SNAPSHOT_CTE}
+SELECT region_name, CAST(count(DISTINCT country_name) AS BIGINT) AS countries, CAST(count(*) AS BIGINT) AS rows,
+       avg(happiness_score) AS avg_happiness, avg(beer_consumption_per_capita) AS avg_beer_servings,
+       avg(spirit_consumption_per_capita) AS avg_spirit_servings,
+       avg(wine_consumption_per_capita) AS avg_wine_servings, avg(gdp_per_capita) AS avg_gdp_per_capita
+FROM silver_snapshot GROUP BY region_name"""
+
 COUNTRY_COVERAGE_SQL = """
 SELECT code AS country_code, min(year) AS first_year, max(year) AS last_year,
        CAST(count(DISTINCT year) AS BIGINT) AS years,
