@@ -158,18 +158,20 @@ def stale_tables(spark: SparkSession, source_dir: str, days: int = 30,
                  as_of: dt.datetime | None = None) -> DataFrame:
     """Current contents not replaced for more than ``days`` days before ``as_of``.
 
-    ``as_of`` defaults to the latest commit time of the input: a single scalar
-    aggregate brought to the driver.
+    ``as_of`` (a time-zone-aware datetime) defaults to the latest commit time of the
+    input: a single scalar aggregate, taken in epoch microseconds so that no time zone
+    is involved.
     """
     commits = read_commits(spark, source_dir)
     if as_of is None:
-        as_of = commits.agg(F.max("committed_at")).first()[0]
+        as_of_micros = commits.agg(F.max(F.unix_micros("committed_at"))).first()[0]
+    else:
+        as_of_micros = int(as_of.timestamp() * 1_000_000)
     current = build_current_state(commits)
-    as_of_col = F.lit(as_of).cast("timestamp")
-    age = seconds_between(as_of_col, F.col("committed_at"))
-    return (current.where(age > F.lit(days * 86400.0))
+    age_micros = F.lit(as_of_micros) - F.unix_micros("committed_at")
+    return (current.where(age_micros > F.lit(days * 86_400_000_000))
             .select("branch", "table_key", F.col("committed_at").alias("last_put"),
-                    F.floor(age / 86400).cast("int").alias("age_days")))
+                    F.floor(age_micros / F.lit(86_400_000_000)).cast("int").alias("age_days")))
 
 
 def branch_diff(spark: SparkSession, source_dir: str, left: str = "main",
