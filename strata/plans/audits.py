@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.casts import lenient_int
 from strata.operators.clean import rejected_rows as rejected_rows_of
-from strata.plans.medallion import (_SILVER_DEATHS_CTE, _SILVER_PANEL_CTE, _SILVER_SNAPSHOT_CTE,
+from strata.plans.medallion import (SILVER_DEATHS_CTE, SILVER_PANEL_CTE, SILVER_SNAPSHOT_CTE,
                                     silver_frame)
 from strata.plans.specs import DATASETS, DEATHS, PANEL, SNAPSHOT, SNAPSHOT_YEAR
 from strata.sources.raw import read_raw
@@ -83,7 +83,7 @@ def rejected_rows(spark: SparkSession, source_dir: str, root: str | None = None,
 # ---------------------------------------------------------------------------------------
 # The same results in SQL over the landed tables.
 
-DUPLICATE_KEY_AUDIT_SQL = f"""WITH {_SILVER_PANEL_CTE}, {_SILVER_SNAPSHOT_CTE}, {_SILVER_DEATHS_CTE}
+DUPLICATE_KEY_AUDIT_SQL = f"""WITH {SILVER_PANEL_CTE}, {SILVER_SNAPSHOT_CTE}, {SILVER_DEATHS_CTE}
 SELECT 'silver_panel' AS table_name, [country_name, CAST(year AS VARCHAR)] AS key_values,
        CAST(count(*) AS BIGINT) AS rows
 FROM silver_panel GROUP BY country_name, year HAVING count(*) >= 2
@@ -94,14 +94,14 @@ UNION ALL
 SELECT 'silver_deaths', [year, sex, area_code, icd_10_code], CAST(count(*) AS BIGINT)
 FROM silver_deaths GROUP BY year, sex, area_code, icd_10_code HAVING count(*) >= 2"""
 
-ORPHAN_KEY_AUDIT_SQL = f"""WITH {_SILVER_PANEL_CTE}, {_SILVER_SNAPSHOT_CTE}
+ORPHAN_KEY_AUDIT_SQL = f"""WITH {SILVER_PANEL_CTE}, {SILVER_SNAPSHOT_CTE}
 SELECT 'snapshot_only' AS side, country_name FROM
   (SELECT country_name FROM silver_snapshot EXCEPT SELECT country_name FROM silver_panel) a
 UNION ALL
 SELECT 'panel_only' AS side, country_name FROM
   (SELECT country_name FROM silver_panel EXCEPT SELECT country_name FROM silver_snapshot) b"""
 
-DIM_COUNTRY_ONE_ROW_SQL = f"""WITH {_SILVER_PANEL_CTE},
+DIM_COUNTRY_ONE_ROW_SQL = f"""WITH {SILVER_PANEL_CTE},
 codes AS (SELECT DISTINCT country_code FROM silver_panel WHERE country_code IS NOT NULL),
 names AS (SELECT country_code, country_name FROM (
   SELECT country_code, country_name, row_number() OVER (
@@ -115,7 +115,7 @@ SELECT c.country_code, n.country_name, k.continent FROM codes c
 JOIN names n ON n.country_code = c.country_code
 LEFT JOIN conts k ON k.country_code = c.country_code"""
 
-DIM_YEAR_ALL_FACTS_SQL = f"""WITH {_SILVER_PANEL_CTE}, {_SILVER_DEATHS_CTE}
+DIM_YEAR_ALL_FACTS_SQL = f"""WITH {SILVER_PANEL_CTE}, {SILVER_DEATHS_CTE}
 SELECT DISTINCT year FROM (
   SELECT CAST(year AS INTEGER) AS year FROM silver_panel
   UNION ALL SELECT CAST({SNAPSHOT_YEAR} AS INTEGER)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.casts import lenient_int
 from strata.operators.rank import top_k_per_group
-from strata.plans.medallion import _SILVER_DEATHS_CTE, silver_frame
+from strata.plans.medallion import SILVER_DEATHS_CTE, silver_frame
 from strata.plans.specs import BANDS, DEATHS
 from strata.sources.raw import read_raw
 
@@ -170,7 +170,7 @@ def deaths_forecast(spark: SparkSession, source_dir: str, horizon: int = 1) -> D
 # ---------------------------------------------------------------------------------------
 # The same results in SQL over the landed tables. ``year_int`` is the lenient int reading.
 
-_DEATHS_YR_CTE = f"""{_SILVER_DEATHS_CTE},
+_DEATHS_YR_CTE = f"""{SILVER_DEATHS_CTE},
 deaths_yr AS (SELECT *, TRY_CAST(trunc(TRY_CAST(trim(year, ' \t\n\r') AS DOUBLE)) AS INTEGER) AS yr
               FROM silver_deaths)"""
 
@@ -207,12 +207,12 @@ SELECT a.cause_of_death_description, a.year, a.deaths, b.deaths AS prev_deaths,
 FROM yearly a LEFT JOIN yearly b
   ON a.cause_of_death_description = b.cause_of_death_description AND b.year = a.year - 1"""
 
-DEATHS_LONG_BANDS_SQL = (f"WITH {_SILVER_DEATHS_CTE}\n" + "\nUNION ALL\n".join(
+DEATHS_LONG_BANDS_SQL = (f"WITH {SILVER_DEATHS_CTE}\n" + "\nUNION ALL\n".join(
     f"SELECT year, sex, area_code, icd_10_code, cause_of_death_description, '{b}' AS band, "
     f"CAST({i} AS INTEGER) AS band_order, {b} AS deaths FROM silver_deaths"
     for i, b in enumerate(BANDS, start=1)))
 
-DEATHS_AGE_PROFILE_SQL = (f"WITH {_SILVER_DEATHS_CTE},\nlong AS (" + "\nUNION ALL\n".join(
+DEATHS_AGE_PROFILE_SQL = (f"WITH {SILVER_DEATHS_CTE},\nlong AS (" + "\nUNION ALL\n".join(
     f"SELECT cause_of_death_description, '{b}' AS band, {i} AS band_order, {b} AS deaths "
     f"FROM silver_deaths" for i, b in enumerate(BANDS, start=1)) + """),
 sums AS (SELECT cause_of_death_description, band, band_order,
@@ -224,7 +224,7 @@ SELECT cause_of_death_description, band, CAST(band_order AS INTEGER) AS band_ord
 FROM sums""")
 
 DEATHS_BAND_TOTAL_CHECK_SQL = (
-    f"WITH {_SILVER_DEATHS_CTE},\nb AS (SELECT year, sex, area_code, icd_10_code, all_ages, CAST("
+    f"WITH {SILVER_DEATHS_CTE},\nb AS (SELECT year, sex, area_code, icd_10_code, all_ages, CAST("
     + " + ".join(f"coalesce({b}, 0)" for b in BANDS) + " AS BIGINT) AS band_sum, ("
     + " OR ".join(f"{b} IS NULL" for b in BANDS) + """) AS any_null FROM silver_deaths),
 s AS (SELECT *, CASE WHEN all_ages IS NULL THEN 'missing_total'

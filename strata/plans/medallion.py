@@ -207,7 +207,7 @@ def dim_death_cause(spark: SparkSession, source_dir: str, root: str | None = Non
 # ---------------------------------------------------------------------------------------
 # The same results in SQL over the landed tables.
 
-_SILVER_PANEL_CTE = """silver_panel AS (
+SILVER_PANEL_CTE = """silver_panel AS (
   SELECT DISTINCT entity AS country_name, code AS country_code, year,
          alcohol_per_capita_15plus AS total_alcohol_consumption_per_capita,
          gdp_per_capita_ppp_2017 AS gdp_per_capita_ppp,
@@ -216,7 +216,7 @@ _SILVER_PANEL_CTE = """silver_panel AS (
   WHERE alcohol_per_capita_15plus IS NOT NULL AND gdp_per_capita_ppp_2017 IS NOT NULL
     AND population_estimate IS NOT NULL AND entity IS NOT NULL)"""
 
-_SILVER_SNAPSHOT_CTE = """silver_snapshot AS (
+SILVER_SNAPSHOT_CTE = """silver_snapshot AS (
   SELECT DISTINCT Country AS country_name, Region AS region_name, Hemisphere AS hemisphere,
          HappinessScore AS happiness_score, HDI AS human_development_index,
          GDP_PerCapita AS gdp_per_capita, Beer_PerCapita AS beer_consumption_per_capita,
@@ -226,42 +226,42 @@ _SILVER_SNAPSHOT_CTE = """silver_snapshot AS (
   WHERE HappinessScore IS NOT NULL AND GDP_PerCapita IS NOT NULL AND Beer_PerCapita IS NOT NULL
     AND Spirit_PerCapita IS NOT NULL AND Wine_PerCapita IS NOT NULL AND Country IS NOT NULL)"""
 
-_SILVER_DEATHS_CTE = (
+SILVER_DEATHS_CTE = (
     "silver_deaths AS (\n  SELECT DISTINCT registration_year AS year, sex, area_code, area_name,\n"
     "         icd10_code AS icd_10_code, cause_description AS cause_of_death_description,\n         "
     + ", ".join(f"{r} AS {s}" for r, s in zip(RAW_BANDS, BANDS))
     + ", all_ages\n  FROM specific_deaths\n"
     "  WHERE registration_year IS NOT NULL AND cause_description IS NOT NULL)")
 
-SILVER_PANEL_SQL = f"WITH {_SILVER_PANEL_CTE}\nSELECT * FROM silver_panel"
-SILVER_SNAPSHOT_SQL = f"WITH {_SILVER_SNAPSHOT_CTE}\nSELECT * FROM silver_snapshot"
-SILVER_DEATHS_SQL = f"WITH {_SILVER_DEATHS_CTE}\nSELECT * FROM silver_deaths"
+SILVER_PANEL_SQL = f"WITH {SILVER_PANEL_CTE}\nSELECT * FROM silver_panel"
+SILVER_SNAPSHOT_SQL = f"WITH {SILVER_SNAPSHOT_CTE}\nSELECT * FROM silver_snapshot"
+SILVER_DEATHS_SQL = f"WITH {SILVER_DEATHS_CTE}\nSELECT * FROM silver_deaths"
 
-FACT_CONSUMPTION_SQL = f"""WITH {_SILVER_PANEL_CTE}, {_SILVER_SNAPSHOT_CTE}
+FACT_CONSUMPTION_SQL = f"""WITH {SILVER_PANEL_CTE}, {SILVER_SNAPSHOT_CTE}
 SELECT p.country_code, CAST(p.year AS INTEGER) AS year, p.total_alcohol_consumption_per_capita,
        p.gdp_per_capita_ppp, p.population
 FROM silver_panel p LEFT JOIN silver_snapshot s ON p.country_name = s.country_name"""
 
-FACT_HAPPINESS_SQL = f"""WITH {_SILVER_PANEL_CTE}, {_SILVER_SNAPSHOT_CTE}
+FACT_HAPPINESS_SQL = f"""WITH {SILVER_PANEL_CTE}, {SILVER_SNAPSHOT_CTE}
 SELECT p.country_code, CAST({SNAPSHOT_YEAR} AS INTEGER) AS year, s.happiness_score,
        s.beer_consumption_per_capita, s.spirit_consumption_per_capita,
        s.wine_consumption_per_capita
 FROM silver_snapshot s LEFT JOIN silver_panel p ON s.country_name = p.country_name"""
 
-FACT_HAPPINESS_DISTINCT_LOOKUP_SQL = f"""WITH {_SILVER_PANEL_CTE}, {_SILVER_SNAPSHOT_CTE},
+FACT_HAPPINESS_DISTINCT_LOOKUP_SQL = f"""WITH {SILVER_PANEL_CTE}, {SILVER_SNAPSHOT_CTE},
 pairs AS (SELECT DISTINCT country_name, country_code FROM silver_panel)
 SELECT p.country_code, CAST({SNAPSHOT_YEAR} AS INTEGER) AS year, s.happiness_score,
        s.beer_consumption_per_capita, s.spirit_consumption_per_capita,
        s.wine_consumption_per_capita
 FROM silver_snapshot s LEFT JOIN pairs p ON s.country_name = p.country_name"""
 
-FACT_DEATHS_SQL = (f"WITH {_SILVER_DEATHS_CTE}\nSELECT year, sex, cause_of_death_description, "
+FACT_DEATHS_SQL = (f"WITH {SILVER_DEATHS_CTE}\nSELECT year, sex, cause_of_death_description, "
                    + ", ".join(BANDS) + ", all_ages FROM silver_deaths")
 
-DIM_COUNTRY_SQL = (f"WITH {_SILVER_PANEL_CTE}\n"
+DIM_COUNTRY_SQL = (f"WITH {SILVER_PANEL_CTE}\n"
                    "SELECT DISTINCT country_code, country_name, continent FROM silver_panel")
-DIM_YEAR_SQL = f"WITH {_SILVER_PANEL_CTE}\nSELECT DISTINCT CAST(year AS INTEGER) AS year FROM silver_panel"
-DIM_DEATH_CAUSE_SQL = (f"WITH {_SILVER_DEATHS_CTE}\n"
+DIM_YEAR_SQL = f"WITH {SILVER_PANEL_CTE}\nSELECT DISTINCT CAST(year AS INTEGER) AS year FROM silver_panel"
+DIM_DEATH_CAUSE_SQL = (f"WITH {SILVER_DEATHS_CTE}\n"
                        "SELECT DISTINCT cause_of_death_description FROM silver_deaths")
 
 BRONZE_LOAD_SQL = """

@@ -14,7 +14,7 @@ from strata.functions.names import name_normal_form
 from strata.operators.fuzzy import edit_distance_pairs
 from strata.operators.graph import bipartite_components
 from strata.operators.model import lookup_values
-from strata.plans.medallion import _SILVER_PANEL_CTE, _SILVER_SNAPSHOT_CTE, silver_frame
+from strata.plans.medallion import SILVER_PANEL_CTE, SILVER_SNAPSHOT_CTE, silver_frame
 from strata.plans.specs import FACT_HAPPINESS_COLUMNS, PANEL, SNAPSHOT, SNAPSHOT_YEAR
 from strata.sources.raw import read_raw
 
@@ -119,7 +119,7 @@ SELECT s.name AS country_name,
 FROM s LEFT JOIN p e ON e.name = s.name
 LEFT JOIN pn ON pn.normal = {_NORMAL.format(x='s.name')}"""
 
-NORMALIZED_COUNTRY_JOIN_SQL = f"""WITH {_SILVER_PANEL_CTE}, {_SILVER_SNAPSHOT_CTE},
+NORMALIZED_COUNTRY_JOIN_SQL = f"""WITH {SILVER_PANEL_CTE}, {SILVER_SNAPSHOT_CTE},
 r AS (SELECT DISTINCT {_NORMAL.format(x='country_name')} AS normal, country_code
       FROM silver_panel WHERE country_code IS NOT NULL)
 SELECT r.country_code, CAST({SNAPSHOT_YEAR} AS INTEGER) AS year, s.happiness_score,

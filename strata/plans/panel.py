@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.plans.medallion import _SILVER_PANEL_CTE, _SILVER_SNAPSHOT_CTE, silver_frame
+from strata.plans.medallion import SILVER_PANEL_CTE, SILVER_SNAPSHOT_CTE, silver_frame
 from strata.plans.specs import PANEL, SNAPSHOT
 from strata.operators.rank import dense_rank_per_group, global_rank, top_k_per_group
 from strata.sources.raw import read_raw
@@ -219,7 +219,7 @@ def approx_consumption_quantiles(spark: SparkSession, source_dir: str,
 # ---------------------------------------------------------------------------------------
 # The same results in SQL over the landed tables.
 
-_BACKFILL_CTE = f"""{_SILVER_PANEL_CTE},
+_BACKFILL_CTE = f"""{SILVER_PANEL_CTE},
 code_continent AS (
   SELECT country_code, continent AS code_continent FROM (
     SELECT country_code, continent, row_number() OVER (
@@ -230,7 +230,7 @@ backfill AS (
          p.gdp_per_capita_ppp, p.population, coalesce(c.code_continent, p.continent) AS continent
   FROM silver_panel p LEFT JOIN code_continent c ON p.country_code = c.country_code)"""
 
-_YEARLY_CTE = f"""{_SILVER_PANEL_CTE},
+_YEARLY_CTE = f"""{SILVER_PANEL_CTE},
 yearly AS (
   SELECT country_code, year, avg(total_alcohol_consumption_per_capita) AS consumption
   FROM silver_panel WHERE country_code IS NOT NULL AND year IS NOT NULL
@@ -289,7 +289,7 @@ SELECT year, CAST(rank AS INTEGER) AS rank, country_code, consumption FROM (
   SELECT *, row_number() OVER (PARTITION BY year ORDER BY consumption DESC, country_code) AS rank
   FROM yearly) t WHERE rank <= 10"""
 
-GDP_RANK_PER_YEAR_SQL = f"""WITH {_SILVER_PANEL_CTE},
+GDP_RANK_PER_YEAR_SQL = f"""WITH {SILVER_PANEL_CTE},
 gdp AS (SELECT year, country_code, max(gdp_per_capita_ppp) AS gdp FROM silver_panel
         WHERE country_code IS NOT NULL AND year IS NOT NULL AND NOT isnan(gdp_per_capita_ppp)
         GROUP BY year, country_code)
@@ -304,7 +304,7 @@ SELECT continent, CAST(count(*) AS BIGINT) AS n,
 FROM backfill WHERE continent IS NOT NULL AND NOT isnan(gdp_per_capita_ppp)
 GROUP BY continent"""
 
-HAPPINESS_BY_CONSUMPTION_DECILE_SQL = f"""WITH {_SILVER_SNAPSHOT_CTE},
+HAPPINESS_BY_CONSUMPTION_DECILE_SQL = f"""WITH {SILVER_SNAPSHOT_CTE},
 ranked AS (
   SELECT beer_consumption_per_capita + spirit_consumption_per_capita
          + wine_consumption_per_capita AS servings, happiness_score,
@@ -317,7 +317,7 @@ SELECT CAST(floor((r - 1) * 10 / n) + 1 AS INTEGER) AS decile, CAST(count(*) AS
        CAST(max(servings) AS INTEGER) AS max_servings
 FROM ranked GROUP BY 1"""
 
-REGION_HAPPINESS_SUMMARY_SQL = f"""WITH {_SILVER_SNAPSHOT_CTE}
+REGION_HAPPINESS_SUMMARY_SQL = f"""WITH {SILVER_SNAPSHOT_CTE}
 SELECT region_name, CAST(count(DISTINCT country_name) AS BIGINT) AS countries, CAST(count(*) AS BIGINT) AS rows,
        avg(happiness_score) AS avg_happiness, avg(beer_consumption_per_capita) AS avg_beer_servings,
        avg(spirit_consumption_per_capita) AS avg_spirit_servings,

@@ -79,11 +79,11 @@ RENAME_COLUMNS_SQL = _RENAMED
 REQUIRE_NOT_NULL_SQL = (f"SELECT * FROM ({_RENAMED}) t WHERE total_alcohol_consumption_per_capita IS NOT NULL"
                         " AND gdp_per_capita_ppp IS NOT NULL AND population IS NOT NULL"
                         " AND country_name IS NOT NULL")
-SELECT_COLUMNS_SQL = (f"WITH {medallion._SILVER_PANEL_CTE}\nSELECT country_code, year, "
+SELECT_COLUMNS_SQL = (f"WITH {medallion.SILVER_PANEL_CTE}\nSELECT country_code, year, "
                       "total_alcohol_consumption_per_capita, gdp_per_capita_ppp, population FROM silver_panel")
-LEFT_JOIN_ENRICH_SQL = f"""WITH {medallion._SILVER_PANEL_CTE}, {medallion._SILVER_SNAPSHOT_CTE}
+LEFT_JOIN_ENRICH_SQL = f"""WITH {medallion.SILVER_PANEL_CTE}, {medallion.SILVER_SNAPSHOT_CTE}
 SELECT p.*, s.gdp_per_capita FROM silver_panel p LEFT JOIN silver_snapshot s ON p.country_name = s.country_name"""
-LEFT_JOIN_KEY_LOOKUP_SQL = f"""WITH {medallion._SILVER_PANEL_CTE}, {medallion._SILVER_SNAPSHOT_CTE}
+LEFT_JOIN_KEY_LOOKUP_SQL = f"""WITH {medallion.SILVER_PANEL_CTE}, {medallion.SILVER_SNAPSHOT_CTE}
 SELECT s.*, p.country_code FROM silver_snapshot s LEFT JOIN silver_panel p ON s.country_name = p.country_name"""
-CONSTANT_COLUMN_SQL = (f"WITH {medallion._SILVER_SNAPSHOT_CTE}\n"
+CONSTANT_COLUMN_SQL = (f"WITH {medallion.SILVER_SNAPSHOT_CTE}\n"
                        f"SELECT *, CAST({SNAPSHOT_YEAR} AS INTEGER) AS year FROM silver_snapshot")
