@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from conftest import rows_of_spark
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -221,3 +222,23 @@ def test_dense_rank_per_group_equals_window(spark):
     w = Window.partitionBy("year").orderBy(F.col("gdp").desc())
     expected = df.select("year", "code", "gdp", F.dense_rank().over(w).cast("int").alias("rank"))
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 11])
+def test_results_do_not_depend_on_input_partitioning(spark, odd, partitions):
+    from strata.plans import medallion as m
+    from strata.plans.specs import PANEL, SNAPSHOT
+    panel = m.silver_frame(spark, odd, PANEL)
+    snapshot = m.silver_frame(spark, odd, SNAPSHOT)
+    baseline = rows_of_spark(m.build_fact_happiness(snapshot, panel))
+    shuffled = rows_of_spark(m.build_fact_happiness(snapshot.repartition(partitions),
+                                                    panel.repartition(partitions)))
+    assert shuffled == baseline
+    once = drop_duplicate_rows(panel.repartition(partitions))
+    assert rows_of_spark(drop_duplicate_rows(once)) == rows_of_spark(once)
+    assert rows_of_spark(once) == rows_of_spark(panel)
+    ranked = global_rank(snapshot.select("country_name", "happiness_score").repartition(partitions),
+                         [F.col("happiness_score"), F.col("country_name")], partitions=4)
+    order = [r.country_name for r in ranked.orderBy("rank").collect()]
+    expected = [r.country_name for r in snapshot.orderBy("happiness_score", "country_name").collect()]
+    assert order == expected
