@@ -90,15 +90,27 @@ def build_commit_log(commits: DataFrame) -> DataFrame:
 
 
 def append_new(df: DataFrame, table: str, keys: list[str], root: str | None = None,
-               database: str | None = None) -> None:
+               database: str | None = None, partition_by: tuple[str, ...] = ()) -> None:
     """Append the rows of ``df`` whose ``keys`` the table does not hold yet.
 
     Rerunning after a stop appends nothing twice, and earlier rows are never rewritten.
+    For a partitioned table, only the partitions the new rows fall in are read: their
+    distinct partition values (a set bounded by the batch's span, such as its days) are
+    brought to the driver and become a partition filter, so the cost follows the batch,
+    not the whole log.
     """
     spark = df.sparkSession
     if table_exists(spark, table, database):
-        df = df.join(read_table(spark, table, database).select(*keys).distinct(), keys, "left_anti")
-    append_table(df, table, root, database)
+        existing = read_table(spark, table, database)
+        for column in partition_by:
+            values = [r[0] for r in df.select(column).distinct().collect()]
+            present = [v for v in values if v is not None]
+            condition = F.col(column).isin(present) if present else F.lit(False)
+            if len(present) < len(values):
+                condition = condition | F.col(column).isNull()
+            existing = existing.where(condition)
+        df = df.join(existing.select(*keys).distinct(), keys, "left_anti")
+    append_table(df, table, root, database, partition_by)
 
 
 # ---------------------------------------------------------------------------------------
@@ -107,9 +119,14 @@ def append_new(df: DataFrame, table: str, keys: list[str], root: str | None = No
 
 def commit_log_ingest(spark: SparkSession, source_dir: str, root: str | None = None,
                       database: str | None = None) -> DataFrame:
-    """Flatten received commits to one row per operation and append them to the log."""
+    """Flatten received commits to one row per operation and append them to the log.
+
+    The log table is partitioned by UTC day of receipt; a rerun appends nothing twice.
+    """
     log = build_commit_log(read_commits(spark, source_dir))
-    append_new(log, COMMIT_LOG_TABLE, ["commit_id", "op_index"], root, database)
+    stored = log.withColumn("day", utc_day("committed_at"))
+    append_new(stored, COMMIT_LOG_TABLE, ["day", "commit_id", "op_index"], root, database,
+               partition_by=("day",))
     return log
 
 

@@ -81,20 +81,32 @@ def table_exists(spark: SparkSession, name: str, database: str | None = None) ->
 
 
 def append_table(df: DataFrame, name: str, root: str | None = None,
-                 database: str | None = None) -> None:
+                 database: str | None = None, partition_by: tuple[str, ...] = ()) -> None:
     """Append rows to an append-only table, creating it on first use.
 
-    Earlier rows are never rewritten: new files are added under the table's folder.
+    Earlier rows are never rewritten: new files are added under the table's folder
+    (under new partition folders when ``partition_by`` is given). On first use in a
+    session the rows are appended to the table's folder and the table is declared over
+    it, so rows appended by earlier sessions stay part of the log.
     """
     spark = df.sparkSession
     qualified = _qualified(name, database)
-    if not table_exists(spark, name, database):
-        base = (root or lake_root(spark)).rstrip("/")
-        location = f"{base}/{name}/log"
-        location_literal = location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl(df.schema)}) USING parquet "
-                  f"LOCATION '{location_literal}'")
-    df.select(*[F.col(_quote(c)) for c in spark.table(qualified).columns]).write.insertInto(qualified)
+    if table_exists(spark, name, database):
+        df.select(*[F.col(_quote(c)) for c in spark.table(qualified).columns]).write.insertInto(qualified)
+        return
+    base = (root or lake_root(spark)).rstrip("/")
+    location = f"{base}/{name}/log"
+    writer = df.write.mode("append").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(location)
+    location_literal = location.replace("\\", "\\\\").replace("'", "\\'")
+    partition_clause = (f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)})"
+                        if partition_by else "")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl(df.schema)}) USING parquet"
+              f"{partition_clause} LOCATION '{location_literal}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(qualified)
 
 
 def layer_inventory(spark: SparkSession, database: str | None = None,

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from strata.sources.tables import read_table, replace_table, table_exists
 
@@ -38,7 +37,3 @@ def merging_writer(table: str, keys: list[str], columns: list[str],
     def write(batch: DataFrame, batch_id: int) -> None:
         merge_batch(batch, batch_id, table, keys, columns, deleted() if deleted else None, root, database)
     return write
-
-
-def constant_false() -> Column:
-    return F.lit(False)
