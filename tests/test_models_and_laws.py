@@ -58,13 +58,20 @@ def test_imputation_beats_continent_mean_on_held_out_rows(spark, sf01):
     rmse_base = float(np.sqrt(((scored[label] - scored["mean"]) ** 2).mean()))
     assert rmse_model < rmse_base
     filled = models.consumption_imputation_model(spark, sf01)
-    assert filled.where(F.col(label).isNull()).count() == 0
+    assert filled.count() == spark.read.parquet(f"{sf01}/consumption_panel.parquet").count()
     assert filled.where("imputed").count() == rows.where(F.col(label).isNull()).count()
+    assert filled.where(F.col(label).isNull()).count() == models._panel_features(spark, sf01).where(
+        ~F.col("__usable") & F.col(label).isNull()).count()
 
 
 def test_kmeans_assigns_each_country_to_nearest_center(spark, sf01):
-    out = models.country_profile_kmeans(spark, sf01).toPandas()
-    assert out.country_code.is_unique and out.cluster.between(0, 4).all()
+    everything = models.country_profile_kmeans(spark, sf01).toPandas()
+    assert everything.country_code.is_unique
+    assert len(everything) == medallion.silver_frame(spark, sf01, PANEL).where(
+        "country_code IS NOT NULL AND NOT isnan(gdp_per_capita_ppp)").select("country_code").distinct().count()
+    assert everything.cluster.isna().equals(everything.happiness_score.isna())
+    out = everything.dropna(subset=["cluster"]).reset_index(drop=True)
+    assert out.cluster.between(0, 4).all()
     feats = np.column_stack([out.consumption, np.log1p(out.gdp_per_capita_ppp), out.happiness_score])
     z = (feats - feats.mean(0)) / feats.std(0, ddof=1)
     centers = {c: z[out.cluster.to_numpy() == c].mean(0) for c in out.cluster.unique()}
