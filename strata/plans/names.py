@@ -134,3 +134,17 @@ GROUP BY code HAVING count(*) >= 2
 UNION ALL
 SELECT 'name' AS kind, entity AS value, list_sort(list(code)) AS variants FROM pairs
 GROUP BY entity HAVING count(*) >= 2"""
+
+COUNTRY_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT entity, code FROM consumption_panel WHERE entity IS NOT NULL AND code IS NOT NULL),
+hops AS (SELECT DISTINCT a.code AS src, b.code AS dst FROM edges a JOIN edges b ON a.entity = b.entity),
+reach(src, dst) AS (
+  SELECT src, dst FROM hops
+  UNION
+  SELECT r.src, h.dst FROM reach r JOIN hops h ON h.src = r.dst),
+code_cluster AS (SELECT src AS code, min(dst) AS cluster FROM reach GROUP BY src)
+SELECT 'code' AS kind, code AS value, cluster FROM code_cluster
+UNION ALL
+SELECT 'name' AS kind, e.entity AS value, min(c.cluster) AS cluster
+FROM edges e JOIN code_cluster c ON c.code = e.code GROUP BY e.entity"""
