@@ -242,3 +242,35 @@ def test_results_do_not_depend_on_input_partitioning(spark, odd, partitions):
     order = [r.country_name for r in ranked.orderBy("rank").collect()]
     expected = [r.country_name for r in snapshot.orderBy("happiness_score", "country_name").collect()]
     assert order == expected
+
+
+def test_current_state_later_put_wins_and_branches_stay_separate(spark):
+    import datetime as dt
+
+    from strata.plans.catalog import build_current_state
+    from strata.sources.raw import COMMITS_SCHEMA
+
+    # Made-up commits: two PUTs of one key on main, one on dev, and a key deleted on main.
+    def op(kind, key, snapshot):
+        content = None if kind != "PUT" else ("ICEBERG_TABLE", f"/made/up/{snapshot}.json", snapshot, 1, 0, 0)
+        return (kind, (key,), content)
+
+    t = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        (1, "main", "a <a@example.com>", None, t, t, "first", {}, [op("PUT", ["db", "t1"], 10), op("PUT", ["db", "t2"], 20)]),
+        (2, "main", "a <a@example.com>", None, t + dt.timedelta(hours=1), t + dt.timedelta(hours=1), "second", {},
+         [op("PUT", ["db", "t1"], 11), op("DELETE", ["db", "t2"], None), op("UNCHANGED", ["db", "t1"], None)]),
+        (3, "dev", "b <b@example.com>", None, t, t, "dev", None, [op("PUT", ["db", "t1"], 30)]),
+        (2, "main", "a <a@example.com>", None, t + dt.timedelta(hours=1), t + dt.timedelta(hours=1), "second", {},
+         [op("PUT", ["db", "t1"], 11), op("DELETE", ["db", "t2"], None), op("UNCHANGED", ["db", "t1"], None)]),
+    ]
+    state = {(r.branch, tuple(r.table_key)): r.snapshot_id
+             for r in build_current_state(spark.createDataFrame(rows, COMMITS_SCHEMA)).collect()}
+    assert state == {("main", ("db", "t1")): 11, ("dev", ("db", "t1")): 30}
+
+
+def test_lookup_keys_are_compared_exactly(spark):
+    left = spark.createDataFrame([(1, "Arland"), (2, "arland"), (3, "Arland "), (4, None)], "id int, k string")
+    right = spark.createDataFrame([("Arland", "ARL"), ("Arland", "ARL"), (None, "NUL")], "k string, v string")
+    got = sorted((r.id, r.v) for r in lookup_values(left, right, "k", ["v"]).collect())
+    assert got == [(1, "ARL"), (1, "ARL"), (2, None), (3, None), (4, None)]
