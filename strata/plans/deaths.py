@@ -57,6 +57,22 @@ def deaths_by_area_year(spark: SparkSession, source_dir: str) -> DataFrame:
                  F.count(F.lit(1)).alias("rows")))
 
 
+def deaths_cause_share_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each cause's deaths in a registration area and year, and its share of the area's deaths.
+
+    Per (area, year, cause) sums and per (area, year) totals are two partial aggregations
+    joined on (area, year); the share is null when the area's total is 0.
+    """
+    rows = with_year_int(silver_frame(spark, source_dir, DEATHS))
+    per_cause = rows.groupBy("area_code", F.col("yr").alias("year"), "cause_of_death_description").agg(
+        _deaths_sum().alias("deaths"))
+    per_area = per_cause.groupBy("area_code", "year").agg(F.sum("deaths").alias("area_deaths"))
+    joined = per_cause.join(per_area, ["area_code", "year"])
+    return joined.select("area_code", "year", "cause_of_death_description", "deaths", "area_deaths",
+                         F.when(F.col("area_deaths") != 0, F.col("deaths") / F.col("area_deaths"))
+                         .alias("share"))
+
+
 def top_areas_by_deaths(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` areas with the most deaths in each year (ties: smaller area code)."""
     by_area = deaths_by_area_year(spark, source_dir)
@@ -191,6 +207,15 @@ SELECT area_code, yr AS year, max(area_name) AS area_name,
        CAST(coalesce(sum(all_ages), 0) AS BIGINT) AS deaths, CAST(count(*) AS BIGINT) AS rows
 FROM deaths_yr WHERE yr IS NOT NULL GROUP BY area_code, yr"""
 
+DEATHS_CAUSE_SHARE_BY_AREA_SQL = f"""WITH {_DEATHS_YR_CTE},
+c AS (SELECT area_code, yr AS year, cause_of_death_description,
+             CAST(coalesce(sum(all_ages), 0) AS BIGINT) AS deaths
+      FROM deaths_yr WHERE yr IS NOT NULL GROUP BY area_code, yr, cause_of_death_description),
+a AS (SELECT area_code, year, CAST(sum(deaths) AS BIGINT) AS area_deaths FROM c GROUP BY area_code, year)
+SELECT c.area_code, c.year, c.cause_of_death_description, c.deaths, a.area_deaths,
+       CASE WHEN a.area_deaths <> 0 THEN c.deaths / a.area_deaths END AS share
+FROM c JOIN a ON c.area_code = a.area_code AND c.year = a.year"""
+
 TOP_AREAS_BY_DEATHS_SQL = f"""WITH {_DEATHS_YR_CTE},
 by_area AS (SELECT area_code, yr AS year, CAST(coalesce(sum(all_ages), 0) AS BIGINT) AS deaths
             FROM deaths_yr WHERE yr IS NOT NULL GROUP BY area_code, yr)
