@@ -18,9 +18,12 @@ def merge_batch(updates: DataFrame, batch_id: int, table: str, keys: list[str],
     of a streaming aggregate), so applying a batch twice gives the same table. The first
     batch of a stream starts from an empty table; later batches (also after a restart)
     build on the stored one. The merged table is written to a fresh folder before the
-    name moves to it, so a failed batch leaves the previous state readable.
+    name moves to it, so a failed batch leaves the previous state readable. A batch with
+    no updates leaves the table as it is.
     """
     spark = updates.sparkSession
+    if batch_id > 0 and table_exists(spark, table, database) and updates.isEmpty():
+        return
     live = updates.where(~deleted) if deleted is not None else updates
     merged = live.select(*columns)
     if batch_id > 0 and table_exists(spark, table, database):
