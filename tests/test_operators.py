@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -174,7 +175,6 @@ def test_bipartite_components_match_union_find(spark):
 
 
 def test_utc_text_ignores_session_time_zone(spark):
-    import datetime as dt
     previous = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
@@ -245,8 +245,6 @@ def test_results_do_not_depend_on_input_partitioning(spark, odd, partitions):
 
 
 def test_current_state_later_put_wins_and_branches_stay_separate(spark):
-    import datetime as dt
-
     from strata.plans.catalog import build_current_state
     from strata.sources.raw import COMMITS_SCHEMA
 
@@ -274,3 +272,40 @@ def test_lookup_keys_are_compared_exactly(spark):
     right = spark.createDataFrame([("Arland", "ARL"), ("Arland", "ARL"), (None, "NUL")], "k string, v string")
     got = sorted((r.id, r.v) for r in lookup_values(left, right, "k", ["v"]).collect())
     assert got == [(1, "ARL"), (1, "ARL"), (2, None), (3, None), (4, None)]
+
+
+def _lenient_reference(text):
+    from decimal import Decimal, InvalidOperation
+    if text is None:
+        return None
+    try:
+        value = Decimal(text.strip())
+    except InvalidOperation:
+        return None
+    if not value.is_finite():
+        return None
+    whole = int(value)
+    return whole if -2 ** 31 <= whole < 2 ** 31 else None
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(
+    st.integers(-3_000_000_000, 3_000_000_000).map(str),
+    st.decimals(-1e6, 1e6, allow_nan=False, places=3).map(str),
+    st.tuples(st.integers(1990, 2030), st.sampled_from([" ", "  ", "\t", ""])).map(lambda t: f"{t[1]}{t[0]}{t[1]}"),
+    st.sampled_from(["2019 [note 5]", "[x]", "", "n/a", "2017.0", "-0.5", "+12"]),
+), min_size=1, max_size=25))
+def test_lenient_int_matches_decimal_reference(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.y for r in df.select(lenient_int("t").alias("y")).collect()]
+    assert got == [_lenient_reference(t) for t in texts]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.datetimes(min_value=dt.datetime(1970, 1, 2), max_value=dt.datetime(2100, 1, 1)),
+                min_size=1, max_size=20))
+def test_utc_iso_text_matches_python(spark, moments):
+    aware = [m.replace(tzinfo=dt.timezone.utc) for m in moments]
+    df = spark.createDataFrame([(m,) for m in aware], "t timestamp")
+    got = [r.s for r in df.select(utc_iso_text("t").alias("s")).collect()]
+    assert got == [m.strftime("%Y-%m-%dT%H:%M:%S.%fZ") for m in aware]
