@@ -35,7 +35,8 @@ def _ddl(schema: T.StructType) -> str:
 def replace_table(df: DataFrame, name: str, root: str | None = None,
                   partition_by: tuple[str, ...] | list[str] = (),
                   database: str | None = None,
-                  observe: tuple[Observation, list[Column]] | None = None) -> DataFrame:
+                  observe: tuple[Observation, list[Column]] | None = None,
+                  provider: str = "parquet") -> DataFrame:
     """Create or wholly replace table ``name`` with the rows and schema of ``df``.
 
     Returns the table as read back, columns in ``df``'s order. With ``partition_by`` the
@@ -43,8 +44,19 @@ def replace_table(df: DataFrame, name: str, root: str | None = None,
     on the partition column reads only the matching folders. ``observe`` attaches
     aggregate metrics (such as a row count and fingerprint) that are computed during the
     write itself, in its final stage, instead of by a second scan.
+
+    With a ``provider`` other than ``parquet`` (a table format configured in the session's
+    catalog that supports atomic replacement, such as ``iceberg`` or ``delta``), the table
+    is replaced in one ``createOrReplace`` commit instead.
     """
     spark = df.sparkSession
+    if provider != "parquet":
+        staged = df.observe(observe[0], *observe[1]) if observe is not None else df
+        writer = staged.writeTo(_qualified(name, database)).using(provider)
+        if partition_by:
+            writer = writer.partitionedBy(*[F.col(c) for c in partition_by])
+        writer.createOrReplace()
+        return read_table(spark, name, database).select(*[F.col(_quote(c)) for c in df.columns])
     base = (root or lake_root(spark)).rstrip("/")
     location = f"{base}/{name}/{uuid.uuid4().hex}"
     columns = df.columns
