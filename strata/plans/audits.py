@@ -39,9 +39,11 @@ def orphan_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Country names found on only one side of the silver snapshot and panel."""
     snap = silver_frame(spark, source_dir, SNAPSHOT).select("country_name").distinct()
     panel = silver_frame(spark, source_dir, PANEL).select("country_name").distinct()
-    return (snap.join(panel, "country_name", "left_anti").select(F.lit("snapshot_only").alias("side"), "country_name")
-            .unionByName(panel.join(snap, "country_name", "left_anti")
-                         .select(F.lit("panel_only").alias("side"), "country_name")))
+    snapshot_only = snap.join(panel, "country_name", "left_anti").select(
+        F.lit("snapshot_only").alias("side"), "country_name")
+    panel_only = panel.join(snap, "country_name", "left_anti").select(
+        F.lit("panel_only").alias("side"), "country_name")
+    return snapshot_only.unionByName(panel_only)
 
 
 def dim_country_one_row(spark: SparkSession, source_dir: str) -> DataFrame:
