@@ -46,3 +46,21 @@ def test_commit_state_prunes_nested_fields(spark, sf001):
 def test_no_python_on_the_row_path(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf001):
+    # Latest state per table key: a partial max runs on the map side, so a key holding a
+    # large share of all operations crosses the shuffle as one row per task.
+    state = _plan(catalog.publish_log_current(spark, sf001))
+    assert "partial_max" in state
+    # Exact dedup: partial aggregation before the exchange collapses groups of copies.
+    dedup = _plan(medallion.silver_frame(spark, sf001, PANEL))
+    assert dedup.count("HashAggregate") >= 2
+
+
+def test_lookup_reduces_the_right_side_before_joining(spark, sf001):
+    from strata.plans.specs import SNAPSHOT
+    fact = medallion.build_fact_consumption(medallion.silver_frame(spark, sf001, PANEL),
+                                            medallion.silver_frame(spark, sf001, SNAPSHOT))
+    plan = _plan(fact)
+    assert "partial_count" in plan and "Generate explode" in plan
