@@ -33,12 +33,17 @@ def global_rank(df: DataFrame, order_cols: list[Column], rank_col: str = "rank",
 
     Rows are range-partitioned and sorted within each partition; a row's rank is its
     position inside its partition plus the row count of all earlier partitions. Only the
-    per-partition counts (one row per partition) meet in one place. The sorted data is
-    checkpointed so both passes see the same partitions.
+    per-partition counts (one row per partition) meet in one place. Rows with equal
+    order keys are interchangeable, so a per-row tiebreaker (fixed by the input's
+    position) is appended to the order: many equal keys spread over several range
+    partitions instead of one. The sorted data is checkpointed so both passes see the
+    same partitions.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
+    keyed = df.withColumn("__tie", F.monotonically_increasing_id())
+    order_cols = [*order_cols, F.col("__tie")]
+    ordered = (keyed.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
                .withColumn("__pid", F.spark_partition_id())
                .withColumn("__pos", F.monotonically_increasing_id()
                            - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
@@ -51,7 +56,7 @@ def global_rank(df: DataFrame, order_cols: list[Column], rank_col: str = "rank",
         .alias("__offset"))
     return (ordered.join(F.broadcast(offsets), "__pid")
             .withColumn(rank_col, F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__pos") + 1)
-            .drop("__pid", "__pos", "__offset"))
+            .drop("__pid", "__pos", "__offset", "__tie"))
 
 
 def dense_rank_per_group(df: DataFrame, group_cols: list[str], value_col: str,

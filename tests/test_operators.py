@@ -309,3 +309,15 @@ def test_utc_iso_text_matches_python(spark, moments):
     df = spark.createDataFrame([(m,) for m in aware], "t timestamp")
     got = [r.s for r in df.select(utc_iso_text("t").alias("s")).collect()]
     assert got == [m.strftime("%Y-%m-%dT%H:%M:%S.%fZ") for m in aware]
+
+
+def test_global_rank_spreads_one_repeated_key(spark):
+    rows = [(7, "same")] * 3000 + [(i % 50, f"n{i}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "v int, name string")
+    ranked = global_rank(df, [F.col("v"), F.col("name")], partitions=6)
+    assert sorted(r["rank"] for r in ranked.collect()) == list(range(1, len(rows) + 1))
+    per_partition = ranked.where("name = 'same'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_partition) > 1
+    expected = sorted(rows)
+    got = [(r.v, r.name) for r in ranked.orderBy("rank").collect()]
+    assert got == expected
