@@ -20,23 +20,22 @@ def deletion_variants(df: DataFrame, key: str, text: str, max_deletions: int = 2
 
     Two strings within Levenshtein distance ``d <= max_deletions`` always share a
     variant, so an equi-join on variants finds every such pair (no false negatives);
-    candidates are then checked with the exact distance.
+    candidates are then checked with the exact distance. All variants of a string are
+    built in one array expression and exploded once.
     """
     if max_deletions not in (0, 1, 2):
         raise ValueError("max_deletions must be 0, 1 or 2")
-    base = df.select(F.col(key).alias("key"), F.col(text).alias("variant"))
-    if max_deletions == 0:
-        return base.distinct()
-    one = df.select(F.col(key).alias("key"), F.explode(_delete_each(F.col(text))).alias("d1"))
-    parts = [base, one.select("key", F.col("d1.text").alias("variant"))]
-    if max_deletions == 2:
-        # Deleting position j >= i from the once-shortened text enumerates each pair once.
-        two = one.select("key", F.explode(_delete_each(F.col("d1.text"), F.col("d1.pos"))).alias("d2"))
-        parts.append(two.select("key", F.col("d2.text").alias("variant")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    source = F.col(text)
+    variants = F.array(source)
+    if max_deletions >= 1:
+        ones = _delete_each(source)
+        variants = F.concat(variants, F.transform(ones, lambda d: d["text"]))
+        if max_deletions == 2:
+            # Deleting position j >= i from the once-shortened text enumerates each pair once.
+            twos = F.flatten(F.transform(ones, lambda d: F.transform(
+                _delete_each(d["text"], d["pos"]), lambda e: e["text"])))
+            variants = F.concat(variants, twos)
+    return df.select(F.col(key).alias("key"), F.explode(F.array_distinct(variants)).alias("variant"))
 
 
 def edit_distance_pairs(left: DataFrame, right: DataFrame, key: str, text: str,

@@ -16,6 +16,7 @@ from strata.operators.graph import bipartite_components
 from strata.operators.model import lookup_values
 from strata.plans.medallion import SILVER_PANEL_CTE, SILVER_SNAPSHOT_CTE, silver_frame
 from strata.plans.specs import FACT_HAPPINESS_COLUMNS, PANEL, SNAPSHOT, SNAPSHOT_YEAR
+from strata.session import checkpoint_root
 from strata.sources.raw import read_raw
 
 
@@ -48,8 +49,13 @@ def snapshot_match_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fuzzy_country_match(spark: SparkSession, source_dir: str, max_distance: int = 2) -> DataFrame:
-    """Panel names within a small edit distance of each unmatched snapshot name."""
-    panel = _panel_names(spark, source_dir)
+    """Panel names within a small edit distance of each unmatched snapshot name.
+
+    The distinct panel names and their normal forms are materialized once (checkpoint)
+    because both the match report and the candidate search read them.
+    """
+    checkpoint_root(spark)
+    panel = _panel_names(spark, source_dir).checkpoint(eager=True)
     report = build_match_report(_snapshot_names(spark, source_dir), panel)
     unmatched = (report.where(F.col("status") == "none").select(F.col("country_name").alias("name"))
                  .withColumn("normal", name_normal_form("name")))
