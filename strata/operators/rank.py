@@ -40,7 +40,9 @@ def global_rank(df: DataFrame, order_cols: list[Column], rank_col: str = "rank",
     same partitions.
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    n_parts = partitions or (int(configured) if configured.isdigit()
+                             else spark.sparkContext.defaultParallelism)
     keyed = df.withColumn("__tie", F.monotonically_increasing_id())
     order_cols = [*order_cols, F.col("__tie")]
     ordered = (keyed.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
