@@ -155,32 +155,74 @@ def sex_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
                                                   "males", "females", "persons")
 
 
-def deaths_forecast(spark: SparkSession, source_dir: str, horizon: int = 1) -> DataFrame:
-    """Next year's deaths per cause and sex from a least-squares linear trend.
-
-    Each (cause, sex) series of yearly totals is fitted with ``deaths = a + b * year``
-    through one aggregate of sums (no per-series Python), and extrapolated ``horizon``
-    years past its last year. A single-year series forecasts its own value.
-    """
+def yearly_deaths_by_cause_sex(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deaths per (cause, sex, year): all_ages summed over areas and codes, nulls ignored."""
     rows = with_year_int(silver_frame(spark, source_dir, DEATHS))
-    yearly = rows.groupBy("cause_of_death_description", "sex", F.col("yr").alias("year")).agg(
+    return rows.groupBy("cause_of_death_description", "sex", F.col("yr").alias("year")).agg(
         _deaths_sum().alias("deaths"))
+
+
+def linear_trend(yearly: DataFrame, keys: list[str]) -> DataFrame:
+    """Least-squares ``deaths = intercept + slope * year`` per series, from one aggregate.
+
+    Adds ``years``, ``slope``, ``intercept`` and ``last`` (the latest year with its
+    deaths). A single-year series gets slope 0 and its own value as intercept.
+    """
     x = F.col("year").cast("double")
     y = F.col("deaths").cast("double")
-    fit = yearly.groupBy("cause_of_death_description", "sex").agg(
+    fit = yearly.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("years"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
         F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"),
         F.max(F.struct("year", "deaths")).alias("last"))
     n = F.col("years").cast("double")
     denom = n * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    intercept = (F.col("sy") - F.col("slope") * F.col("sx")) / n
-    target = F.col("last.year") + F.lit(horizon)
     return (fit.withColumn("slope", slope)
-            .select("cause_of_death_description", "sex", "years",
-                    F.col("last.year").alias("last_year"), F.col("last.deaths").alias("last_deaths"),
-                    target.cast("int").alias("forecast_year"), "slope",
-                    F.greatest(intercept + F.col("slope") * target, F.lit(0.0)).alias("forecast_deaths")))
+            .withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / n)
+            .drop("sx", "sy", "sxx", "sxy"))
+
+
+def deaths_forecast(spark: SparkSession, source_dir: str, horizon: int = 1) -> DataFrame:
+    """Next year's deaths per cause and sex from a least-squares linear trend.
+
+    Each (cause, sex) series of yearly totals is fitted with ``deaths = a + b * year``
+    through one aggregate of sums (no per-series Python), and extrapolated ``horizon``
+    years past its last year. A single-year series forecasts its own value.
+    """
+    keys = ["cause_of_death_description", "sex"]
+    fit = linear_trend(yearly_deaths_by_cause_sex(spark, source_dir), keys)
+    target = F.col("last.year") + F.lit(horizon)
+    return fit.select(*keys, "years", F.col("last.year").alias("last_year"),
+                      F.col("last.deaths").alias("last_deaths"),
+                      target.cast("int").alias("forecast_year"), "slope",
+                      F.greatest(F.col("intercept") + F.col("slope") * target, F.lit(0.0))
+                      .alias("forecast_deaths"))
+
+
+def deaths_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well the trend forecast predicts each series' last year when that year is held out.
+
+    Every (cause, sex) series is fitted on its years before its last one and the fit is
+    compared with the deaths actually recorded in the last year. Series with a single
+    year have nothing to fit on and get a null forecast.
+    """
+    keys = ["cause_of_death_description", "sex"]
+    yearly = yearly_deaths_by_cause_sex(spark, source_dir)
+    last = yearly.groupBy(*keys).agg(F.max("year").alias("holdout_year"))
+    with_last = yearly.join(last, [yearly[k].eqNullSafe(last[k]) for k in keys]).select(
+        yearly["*"], "holdout_year")
+    train = with_last.where(F.col("year") < F.col("holdout_year"))
+    actual = with_last.where(F.col("year") == F.col("holdout_year")).select(
+        *keys, "holdout_year", F.col("deaths").alias("actual_deaths"))
+    fit = linear_trend(train, keys)
+    joined = actual.join(fit, [actual[k].eqNullSafe(fit[k]) for k in keys], "left").select(
+        *[actual[k] for k in keys], "holdout_year", "actual_deaths",
+        F.coalesce(fit["years"], F.lit(0)).alias("train_years"), fit["slope"], fit["intercept"])
+    forecast = F.when(F.col("intercept").isNotNull(), F.greatest(
+        F.col("intercept") + F.col("slope") * F.col("holdout_year"), F.lit(0.0)))
+    return joined.select(*keys, "train_years", "holdout_year", "actual_deaths",
+                         forecast.alias("forecast_deaths"),
+                         F.abs(forecast - F.col("actual_deaths")).alias("abs_error"))
 
 
 # ---------------------------------------------------------------------------------------

@@ -174,3 +174,21 @@ def test_star_schema_publish_rerun_is_stable(spark, sf001):
     second = {r.table_name: r.row_count for r in publish.star_schema_publish(spark, sf001).collect()}
     assert first == second and len(first) == 12
     assert spark.table(publish.PUBLISH_LOG_TABLE).count() == log_rows
+
+
+def test_forecast_backtest_equals_per_series_fit_without_last_year(spark, odd):
+    got = {(r.cause_of_death_description, r.sex): r for r in deaths.deaths_forecast_backtest(spark, odd).collect()}
+    yearly = deaths.deaths_by_cause_year(spark, odd).toPandas()
+    assert len(got) == yearly.groupby(["cause_of_death_description", "sex"], dropna=False).ngroups
+    for (cause, sex), series in yearly.groupby(["cause_of_death_description", "sex"], dropna=False):
+        key = (cause, None if pd.isna(sex) else sex)
+        series = series.sort_values("year")
+        held, train = series.iloc[-1], series.iloc[:-1]
+        assert got[key].holdout_year == held.year and got[key].actual_deaths == held.deaths
+        if train.empty:
+            assert got[key].forecast_deaths is None and got[key].train_years == 0
+            continue
+        x, y = train.year.to_numpy(float), train.deaths.to_numpy(float)
+        slope, intercept = np.polyfit(x, y, 1) if len(x) >= 2 else (0.0, y.mean())
+        expected = max(intercept + slope * held.year, 0.0)
+        assert math.isclose(got[key].forecast_deaths, expected, rel_tol=1e-6, abs_tol=1e-6)
