@@ -192,3 +192,12 @@ def test_forecast_backtest_equals_per_series_fit_without_last_year(spark, odd):
         slope, intercept = np.polyfit(x, y, 1) if len(x) >= 2 else (0.0, y.mean())
         expected = max(intercept + slope * held.year, 0.0)
         assert math.isclose(got[key].forecast_deaths, expected, rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_imputation_accuracy_reports_a_better_model(spark, sf01):
+    metrics = {r.metric: r.value for r in models.consumption_imputation_accuracy(spark, sf01).collect()}
+    assert set(metrics) == {"rmse_model", "rmse_continent_mean", "mae_model", "mae_continent_mean",
+                            "test_rows", "train_rows"}
+    assert metrics["rmse_model"] < metrics["rmse_continent_mean"]
+    known = models._imputation_frame(spark, sf01).where("total_alcohol_consumption_per_capita IS NOT NULL")
+    assert metrics["test_rows"] + metrics["train_rows"] == known.count()
