@@ -68,3 +68,15 @@ def test_layer_inventory_lists_only_layer_tables(spark):
     rows = {r.table_name: (r.layer, r.row_count) for r in layer_inventory(spark).collect()}
     assert rows["bronze_inventory_probe"] == ("bronze", 2)
     assert "silver_temp_view" not in rows and "t_log" not in rows
+
+
+def test_concurrent_publish_keeps_failed_table_and_publishes_the_rest(spark):
+    from strata.plans.publish import publish_tables
+    replace_table(spark.createDataFrame([(1,), (2,)], "v int"), "t_pub_fail")
+    good = spark.createDataFrame([(7, "x")], "id int, label string")
+    bad = spark.createDataFrame([("1",), ("oops",)], "s string").select(
+        F.col("s").cast("int").alias("v"))  # fails at run time under ANSI rules
+    with pytest.raises(Exception):
+        publish_tables({"t_pub_ok": (good, ()), "t_pub_fail": (bad, ())})
+    assert sorted(r.v for r in read_table(spark, "t_pub_fail").collect()) == [1, 2]
+    assert [tuple(r) for r in read_table(spark, "t_pub_ok").collect()] == [(7, "x")]
