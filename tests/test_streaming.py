@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from conftest import duck_rows, rows_of_spark
 
 from strata.plans import catalog, medallion
-from strata.sources.raw import COMMITS_SCHEMA, PANEL_SCHEMA
+from strata.sources.raw import COMMITS_SCHEMA, DEATHS_SCHEMA, PANEL_SCHEMA
 from strata.sources.tables import read_table
 from strata.streaming import commits as streams
 from strata.streaming.silver import run_silver_stream
@@ -94,3 +94,21 @@ def test_streaming_silver_panel_ignores_late_repeats(spark, odd, scratch_dir):
     kept_before_dedup = medallion.silver_frame(spark, odd, medallion.PANEL).count()
     rejected = spark.read.parquet(quarantine).count()
     assert rejected > 0 and rejected + kept_before_dedup <= raw_rows
+
+
+def test_streaming_silver_restart_neither_loses_nor_repeats(spark, odd, scratch_dir):
+    table = pq.read_table(f"{odd}/specific_deaths.parquet")
+    source = os.path.join(scratch_dir, "deaths")
+    size = -(-table.num_rows // 4)
+    _write_chunks(table, source, "part", [0, 1], 4)
+    out, quarantine = os.path.join(scratch_dir, "silver"), os.path.join(scratch_dir, "quarantine")
+    checkpoint = os.path.join(scratch_dir, "ckpt")
+    run_silver_stream(_stream(spark, source, DEATHS_SCHEMA, "part"), medallion.DEATHS, out, quarantine, checkpoint)
+    for n, i in ((2, 2), (3, 3)):
+        pq.write_table(table.slice(i * size, size), os.path.join(source, f"part-{n:03d}.parquet"))
+    pq.write_table(table.slice(0, 500), os.path.join(source, "part-900.parquet"))  # late repeats
+    run_silver_stream(_stream(spark, source, DEATHS_SCHEMA, "part"), medallion.DEATHS, out, quarantine, checkpoint)
+    columns = medallion.silver_frame(spark, odd, medallion.DEATHS).columns
+    got = rows_of_spark(spark.read.parquet(out).select(*columns))
+    _, expected = duck_rows(medallion.SILVER_DEATHS_SQL, odd)
+    assert got == expected
