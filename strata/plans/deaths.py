@@ -12,6 +12,7 @@ from strata.functions.casts import lenient_int
 from strata.operators.rank import top_k_per_group
 from strata.plans.medallion import SILVER_DEATHS_CTE, silver_frame
 from strata.plans.specs import BANDS, DEATHS
+from strata.session import checkpoint_root
 from strata.sources.raw import read_raw
 
 SEXES = ("Males", "Females", "Persons")
@@ -207,7 +208,9 @@ def deaths_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     year have nothing to fit on and get a null forecast.
     """
     keys = ["cause_of_death_description", "sex"]
-    yearly = yearly_deaths_by_cause_sex(spark, source_dir)
+    # One row per cause, sex and year, read three times below: materialize it once.
+    checkpoint_root(spark)
+    yearly = yearly_deaths_by_cause_sex(spark, source_dir).checkpoint(eager=True)
     last = yearly.groupBy(*keys).agg(F.max("year").alias("holdout_year"))
     with_last = yearly.join(last, [yearly[k].eqNullSafe(last[k]) for k in keys]).select(
         yearly["*"], "holdout_year")
