@@ -8,10 +8,10 @@ to keep: one number for every 64 lines that lose any.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import read_table, stored
+from strata.llm.tables import as_rows, columns_of, read_table, stored
 from strata.llm.text_columns import lines, lower_ascii, stripped
 
 MIN_DOCUMENTS = 10
@@ -54,22 +54,19 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, kee
     that was there is replaced.
     """
     bitmaps = stored(kept_line_bitmaps(docs, min_documents, keep_first), "line_bitmaps")
-    bitmaps = bitmaps.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("keep").alias("_keep"))
-    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    text = F.coalesce("text", F.lit(""))
-    joined = docs.select(*columns).join(
-        bitmaps, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_key")), "left")
-    joined = joined.withColumn("_lines", lines(text))
+    text = F.coalesce("doc.text", F.lit(""))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64(text) == F.col("text_key"))
 
-    def stays(line, i):
-        bits = F.coalesce(F.try_element_at("_keep", F.floor(i / 64).cast("int")), F.lit(-1))
+    def stays(line: Column, i: Column) -> Column:
+        bits = F.coalesce(F.try_element_at("keep", F.floor(i / 64).cast("int")), F.lit(-1))
         return F.call_function("getbit", bits, i % 64) == 1
 
-    joined = joined.withColumn("_kept", F.when(F.col("_keep").isNull(), F.col("_lines"))
-                               .otherwise(F.filter("_lines", stays)))
-    return joined.select(*[F.array_join("_kept", "\n").alias(c) if c == "text" else F.col(f"`{c}`") for c in columns],
-                         F.size("_lines").cast("long").alias("n_lines"),
-                         (F.size("_lines") - F.size("_kept")).cast("long").alias("n_dropped"))
+    split = as_rows(docs).join(bitmaps, same, "left").select("doc", "keep", lines(text).alias("lines"))
+    split = split.withColumn("kept", F.when(F.col("keep").isNull(), F.col("lines")).otherwise(F.filter("lines", stays)))
+    columns = [F.array_join("kept", "\n").alias("text") if name == "text" else column
+               for name, column in zip(docs.columns, columns_of(docs)) if name not in ("n_lines", "n_dropped")]
+    return split.select(*columns, F.size("lines").cast("long").alias("n_lines"),
+                        (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"))
 
 
 def documents_without_frequent_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.tables import read_table, stored
+from strata.llm.tables import as_rows, columns_of, read_table, stored
 from strata.llm.words import Words, as_long, lists_of, mixed, sequences, slices, words_of
 
 BANDS = 44
@@ -278,16 +278,15 @@ def keep_one_of_each(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     too, and one of them stays; rows without ``doc_id`` or without words all stay.
     """
     judged = near_duplicates(docs, words_per_shingle, percent)
-    gone = stored(judged.where(~F.col("kept")).select(F.col("doc_id").alias("_id")).distinct(), "duplicates")
-    left = docs.join(gone, F.col("doc_id") == F.col("_id"), "left_anti")
+    gone = stored(judged.where(~F.col("kept")).select("doc_id").distinct(), "duplicates")
+    left = as_rows(docs).join(gone, F.col("doc.doc_id") == F.col("doc_id"), "left_anti")
     repeated = stored(judged.where("kept and n_shingles > 0 and doc_id is not null")
-                      .groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_rows"))
-                      .where("_rows > 1"), "repeated_rows")
+                      .groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "repeated_rows")
     if repeated.isEmpty():
-        return left
-    marked = left.join(repeated, F.col("doc_id") == F.col("_id"), "left")
-    once = marked.where("_rows is not null").dropDuplicates(["doc_id"])
-    return marked.where("_rows is null").unionByName(once).select(docs.columns)
+        return left.select(columns_of(docs))
+    marked = left.join(repeated, F.col("doc.doc_id") == F.col("doc_id"), "left")
+    once = marked.where("doc_id is not null").dropDuplicates(["doc_id"])
+    return marked.where("doc_id is null").unionByName(once).select(columns_of(docs))
 
 
 def document_components(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.session import run_folder
 
@@ -20,3 +21,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     folder = run_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def as_rows(df: DataFrame) -> DataFrame:
+    """``df`` with each row as one struct, ``doc``, so that its columns can't clash with new ones."""
+    return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("doc"))
+
+
+def columns_of(df: DataFrame, *without: str) -> list[Column]:
+    """The columns of ``df`` again, from the struct that :func:`as_rows` made."""
+    return [F.col("doc").getField(c).alias(c) for c in df.columns if c not in without]
