@@ -11,6 +11,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import SparkConf
 
 from strata.session import build_session
 
@@ -23,10 +24,10 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     conf = {"spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.driver.memory": "4g"}
+    if not SparkConf().contains("spark.checkpoint.dir"):
+        conf["spark.checkpoint.dir"] = f"{scratch}/checkpoints"
     session = build_session("local[4]", "strata-tests", shuffle_partitions=8, conf=conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     yield session
     session.stop()
 
