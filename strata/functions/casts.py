@@ -15,9 +15,11 @@ def lenient_int(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     text = F.regexp_replace(c.cast("string"), r"^\s+|\s+$", "")
-    as_decimal = text.try_cast("decimal(38,10)")
+    # Casts also take forms such as 2018d, and round what doesn't fit.
+    text = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text)
+    as_decimal = F.regexp_replace(text, r"^([^eE.]*\.[0-9]{10})[0-9]+$", "$1").try_cast("decimal(38,10)")
     # Exponent forms (1e3) are not decimal literals; read them through double.
     as_double = text.try_cast("double")
-    value = F.coalesce(as_decimal, F.when(~F.isnan(as_double), as_double.try_cast("decimal(38,10)")))
+    value = F.coalesce(as_decimal, as_double.try_cast("decimal(38,10)"))
     truncated = F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value))
     return truncated.try_cast("int")

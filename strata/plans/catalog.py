@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.operators.clean import drop_duplicate_rows as drop_equal_rows
 from strata.functions.time import seconds_between, utc_day, utc_iso_text
 from strata.sources.raw import read_raw
-from strata.sources.tables import append_table, table_exists, read_table
+from strata.sources.tables import append_table, open_log
 
 COMMITS = "catalog_commits"
 COMMIT_LOG_TABLE = "commit_log"
@@ -93,24 +93,12 @@ def append_new(df: DataFrame, table: str, keys: list[str], root: str | None = No
                database: str | None = None, partition_by: tuple[str, ...] = ()) -> None:
     """Append the rows of ``df`` whose ``keys`` the table does not hold yet.
 
-    Rerunning after a stop appends nothing twice, and earlier rows are never rewritten.
-    For a partitioned table, only the partitions the new rows fall in are read: their
-    distinct partition values (a set bounded by the batch's span, such as its days) are
-    brought to the driver and become a partition filter, so the cost follows the batch,
-    not the whole log.
+    Rerunning after a stop, also in a new session, appends nothing twice, and earlier rows
+    are never rewritten. If the partition columns are among the keys, Spark prunes the log
+    to the partitions of the new rows.
     """
-    spark = df.sparkSession
-    if table_exists(spark, table, database):
-        existing = read_table(spark, table, database)
-        for column in partition_by:
-            values = [r[0] for r in df.select(column).distinct().collect()]
-            present = [v for v in values if v is not None]
-            condition = F.col(column).isin(present) if present else F.lit(False)
-            if len(present) < len(values):
-                condition = condition | F.col(column).isNull()
-            existing = existing.where(condition)
-        df = df.join(existing.select(*keys).distinct(), keys, "left_anti")
-    append_table(df, table, root, database, partition_by)
+    existing = open_log(df.sparkSession, df.schema, table, root, database, partition_by)
+    append_table(df.join(existing.select(*keys).distinct(), keys, "left_anti"), table, root, database, partition_by)
 
 
 # ---------------------------------------------------------------------------------------

@@ -83,9 +83,10 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 def stream_raw(spark: SparkSession, source_dir: str, table: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one landed table as a stream of its files, in arrival order."""
-    reader = (spark.readStream.schema(RAW_SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Read one landed table, a file or a folder of part files, as a stream in arrival order."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir.rstrip("/"))
+    # A stream takes a folder or a pattern, but no single file; the brackets make a pattern
+    # that only this table's path fits.
+    return reader.parquet(raw_path(source_dir, f"[{table[0]}]{table[1:]}"))

@@ -2,9 +2,11 @@
 
 A replacement writes the new rows to a fresh folder first and only then points the
 table name at it, so a failed job leaves the previous table readable and unchanged, and
-a rerun never appends. Spark's built-in file sources have no atomic create-or-replace;
-the drop-and-create that follows the write is the only non-atomic moment. Older folders
-stay in place for readers that are still scanning them.
+a rerun never appends. Spark's built-in file sources have no atomic create-or-replace, so
+the new table is declared under a passing name and then takes the place of the old one. If
+that fails, the old definition is restored. Only a driver killed between dropping the old
+name and renaming leaves no table of the name; its rows stay in their folder, and the next
+run replaces it as usual. Older folders stay for readers that are still scanning them.
 """
 
 from __future__ import annotations
@@ -32,6 +34,22 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _declare(spark: SparkSession, qualified: str, schema: T.StructType, location: str,
+             partition_by: tuple[str, ...] | list[str]) -> None:
+    """Declare a Parquet table over the files of a folder, if there is none of that name."""
+    partition_clause = (f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)})"
+                        if partition_by else "")
+    location_literal = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl(schema)}) USING parquet"
+              f"{partition_clause} LOCATION '{location_literal}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(qualified)
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+
+
 def replace_table(df: DataFrame, name: str, root: str | None = None,
                   partition_by: tuple[str, ...] | list[str] = (),
                   database: str | None = None,
@@ -72,19 +90,26 @@ def replace_table(df: DataFrame, name: str, root: str | None = None,
     writer.save(location)
 
     qualified = _qualified(name, database)
+    passing = _qualified(f"{name}_{uuid.uuid4().hex}", database)
+    _declare(spark, passing, df.schema, location, partition_by)
+    before = (spark.sql(f"SHOW CREATE TABLE {qualified}").first()[0]
+              if table_exists(spark, name, database) else None)
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    partition_clause = (f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)})"
-                        if partition_by else "")
-    location_literal = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {qualified} ({_ddl(df.schema)}) USING parquet"
-              f"{partition_clause} LOCATION '{location_literal}'")
-    if partition_by:
-        spark.catalog.recoverPartitions(qualified)
+    try:
+        _rename(spark, passing, qualified)
+    except Exception:
+        if before:
+            spark.sql(before)
+            if "PARTITIONED BY" in before:
+                spark.catalog.recoverPartitions(qualified)
+        spark.sql(f"DROP TABLE IF EXISTS {passing}")
+        raise
     return read_table(spark, name, database).select(*[F.col(_quote(c)) for c in columns])
 
 
 def read_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
-    """Current state of a table by name."""
+    """Current state of a table by name, also if another session has just replaced it."""
+    spark.catalog.refreshTable(_qualified(name, database))
     return spark.table(_qualified(name, database))
 
 
@@ -92,33 +117,29 @@ def table_exists(spark: SparkSession, name: str, database: str | None = None) ->
     return spark.catalog.tableExists(name, database)
 
 
+def open_log(spark: SparkSession, schema: T.StructType, name: str, root: str | None = None,
+             database: str | None = None, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """An append-only table with all rows that this and earlier sessions appended.
+
+    A session that doesn't know the table yet declares it over the table's folder.
+    """
+    if not table_exists(spark, name, database):
+        location = f"{(root or lake_root(spark)).rstrip('/')}/{name}/log"
+        # Appending no rows makes the folder on first use and leaves an existing one as it is.
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(location)
+        _declare(spark, _qualified(name, database), schema, location, partition_by)
+    return read_table(spark, name, database)
+
+
 def append_table(df: DataFrame, name: str, root: str | None = None,
                  database: str | None = None, partition_by: tuple[str, ...] = ()) -> None:
     """Append rows to an append-only table, creating it on first use.
 
     Earlier rows are never rewritten: new files are added under the table's folder
-    (under new partition folders when ``partition_by`` is given). On first use in a
-    session the rows are appended to the table's folder and the table is declared over
-    it, so rows appended by earlier sessions stay part of the log.
+    (under new partition folders when ``partition_by`` is given).
     """
-    spark = df.sparkSession
-    qualified = _qualified(name, database)
-    if table_exists(spark, name, database):
-        df.select(*[F.col(_quote(c)) for c in spark.table(qualified).columns]).write.insertInto(qualified)
-        return
-    base = (root or lake_root(spark)).rstrip("/")
-    location = f"{base}/{name}/log"
-    writer = df.write.mode("append").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(location)
-    location_literal = location.replace("\\", "\\\\").replace("'", "\\'")
-    partition_clause = (f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)})"
-                        if partition_by else "")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl(df.schema)}) USING parquet"
-              f"{partition_clause} LOCATION '{location_literal}'")
-    if partition_by:
-        spark.catalog.recoverPartitions(qualified)
+    log = open_log(df.sparkSession, df.schema, name, root, database, partition_by)
+    df.select(*[F.col(_quote(c)) for c in log.columns]).write.insertInto(_qualified(name, database))
 
 
 def layer_inventory(spark: SparkSession, database: str | None = None,

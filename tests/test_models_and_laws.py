@@ -12,6 +12,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from strata.sources.raw import PANEL_SCHEMA
 from strata.operators.clean import rename_columns, require_not_null
 from strata.plans import audits, catalog, deaths, medallion, models, names, panel, publish
 from strata.plans.specs import DEATHS, PANEL, SNAPSHOT
@@ -194,10 +195,19 @@ def test_forecast_backtest_equals_per_series_fit_without_last_year(spark, odd):
         assert math.isclose(got[key].forecast_deaths, expected, rel_tol=1e-6, abs_tol=1e-6)
 
 
-def test_imputation_accuracy_reports_a_better_model(spark, sf01):
+def test_imputation_learns_what_holds_for_unseen_countries(spark, scratch_dir):
+    """In this made-up panel consumption follows GDP, so the model must beat the continent's mean."""
+    rows = [(f"Country {c}", f"C{c:03d}", year, 2.0 + (c % 40) / 4, 1000.0 * 1.1 ** (c % 40), 1_000_000 + c, "Europe")
+            for c in range(200) for year in range(2000, 2010)]
+    spark.createDataFrame(rows, PANEL_SCHEMA).write.parquet(f"{scratch_dir}/consumption_panel.parquet")
+    metrics = {r.metric: r.value for r in models.consumption_imputation_accuracy(spark, scratch_dir).collect()}
+    assert metrics["rmse_model"] < metrics["rmse_continent_mean"] / 2
+    assert metrics["test_rows"] % 10 == 0  # all years of a country stand on one side
+
+
+def test_imputation_accuracy_covers_all_known_rows(spark, sf01):
     metrics = {r.metric: r.value for r in models.consumption_imputation_accuracy(spark, sf01).collect()}
     assert set(metrics) == {"rmse_model", "rmse_continent_mean", "mae_model", "mae_continent_mean",
                             "test_rows", "train_rows"}
-    assert metrics["rmse_model"] < metrics["rmse_continent_mean"]
     known = models._imputation_frame(spark, sf01).where("total_alcohol_consumption_per_capita IS NOT NULL")
     assert metrics["test_rows"] + metrics["train_rows"] == known.count()

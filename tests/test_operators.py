@@ -82,7 +82,8 @@ def test_drop_duplicate_rows_with_maps_and_lists(spark):
 @pytest.mark.parametrize("text,expected", [
     ("2018.9", 2018), (" 2018 ", 2018), ("2018.0", 2018), ("n/a", None), ("2019 [note 5]", None),
     ("[x]", None), (None, None), ("\t2015\n", 2015), ("-3.7", -3), ("1e3", 1000),
-    ("99999999999", None), ("2147483647", 2147483647), ("", None), ("NaN", None)])
+    ("99999999999", None), ("2147483647", 2147483647), ("", None), ("NaN", None),
+    ("2018d", None), ("2018f", None), ("2018.99999999999", 2018)])
 def test_lenient_int(spark, text, expected):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(lenient_int("t").alias("y")).first().y == expected

@@ -112,3 +112,14 @@ def test_streaming_silver_restart_neither_loses_nor_repeats(spark, odd, scratch_
     got = rows_of_spark(spark.read.parquet(out).select(*columns))
     _, expected = duck_rows(medallion.SILVER_DEATHS_SQL, odd)
     assert got == expected
+
+
+def test_streams_follow_their_input_in_one_session(spark, sf001, scratch_dir):
+    """A table may be a folder of part files, and a second call must not return the first one's rows."""
+    part = spark.read.parquet(f"{sf001}/catalog_commits.parquet").where("commit_id % 2 = 0")
+    part.repartition(3).write.parquet(f"{scratch_dir}/catalog_commits.parquet")
+    for source in (sf001, scratch_dir):
+        state = streams.commit_stream_current_state(spark, source)
+        assert sorted(map(str, state.collect())) == sorted(map(str, catalog.publish_log_current(spark, source).collect()))
+        clean = streams.commit_stream_dedup(spark, source)
+        assert clean.count() == spark.read.parquet(f"{source}/catalog_commits.parquet").select("commit_id").distinct().count()

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from strata.functions.hashing import fingerprint_aggregates
 from strata.plans.catalog import append_new
+from strata.sources import tables
 from strata.sources.tables import layer_inventory, read_table, replace_table
 
 
@@ -80,3 +82,31 @@ def test_concurrent_publish_keeps_failed_table_and_publishes_the_rest(spark):
         publish_tables({"t_pub_ok": (good, ()), "t_pub_fail": (bad, ())})
     assert sorted(r.v for r in read_table(spark, "t_pub_fail").collect()) == [1, 2]
     assert [tuple(r) for r in read_table(spark, "t_pub_ok").collect()] == [(7, "x")]
+
+
+@pytest.mark.parametrize("partition_by", [(), ("id",)])
+def test_a_failed_rename_restores_the_old_table(spark, monkeypatch, partition_by):
+    name = f"t_restored_{len(partition_by)}"
+    tables.replace_table(spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string"), name, partition_by=partition_by)
+
+    def fail(*_):
+        raise RuntimeError("no rename")
+
+    monkeypatch.setattr(tables, "_rename", fail)
+    with pytest.raises(RuntimeError):
+        tables.replace_table(spark.createDataFrame([(3,)], "id int"), name)
+    assert {(r.id, r.v) for r in tables.read_table(spark, name).collect()} == {(1, "a"), (2, "b")}
+
+
+def test_a_new_session_knows_the_rows_of_earlier_ones(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    append_new(rows, "t_old_log", ["id"])
+    spark.sql("DROP TABLE t_old_log")  # as if this session had never seen it
+    append_new(rows, "t_old_log", ["id"])
+    assert spark.table("t_old_log").count() == 2
+
+
+def test_fingerprint_tells_where_a_null_stands(spark):
+    frames = [spark.createDataFrame([row], "a int, b int") for row in ((None, 3), (3, None))]
+    left, right = (df.agg(*fingerprint_aggregates(df)).first().fingerprint for df in frames)
+    assert left != right
