@@ -169,30 +169,28 @@ def linear_trend(yearly: DataFrame, keys: list[str]) -> DataFrame:
     Adds ``years``, ``slope``, ``intercept`` and ``last`` (the latest year with its
     deaths). A single-year series gets slope 0 and its own value as intercept.
     """
-    x = F.col("year").cast("double")
-    y = F.col("deaths").cast("double")
     fit = yearly.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("years"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"),
+        F.count(F.lit(1)).alias("years"), F.regr_slope("deaths", "year").alias("slope"),
+        F.regr_intercept("deaths", "year").alias("intercept"), F.avg("deaths").alias("mean"),
         F.max(F.struct("year", "deaths")).alias("last"))
-    n = F.col("years").cast("double")
-    denom = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    return (fit.withColumn("slope", slope)
-            .withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / n)
-            .drop("sx", "sy", "sxx", "sxy"))
+    return (fit.withColumn("slope", F.coalesce("slope", F.lit(0.0)))
+            .withColumn("intercept", F.coalesce("intercept", "mean")).drop("mean"))
 
 
 def deaths_forecast(spark: SparkSession, source_dir: str, horizon: int = 1) -> DataFrame:
     """Next year's deaths per cause and sex from a least-squares linear trend.
 
-    Each (cause, sex) series of yearly totals is fitted with ``deaths = a + b * year``
-    through one aggregate of sums (no per-series Python), and extrapolated ``horizon``
-    years past its last year. A single-year series forecasts its own value.
+    Each (cause, sex) series of yearly totals is fitted with ``deaths = a + b * year`` and
+    extrapolated to one year for all: ``horizon`` years past the last year of the whole table,
+    also for a series that ended earlier. A single-year series forecasts its own value.
     """
     keys = ["cause_of_death_description", "sex"]
-    fit = linear_trend(yearly_deaths_by_cause_sex(spark, source_dir), keys)
-    target = F.col("last.year") + F.lit(horizon)
+    # One row per cause, sex and year, read twice below: materialize it once.
+    checkpoint_root(spark)
+    yearly = yearly_deaths_by_cause_sex(spark, source_dir).checkpoint(eager=True)
+    fit = linear_trend(yearly, keys)
+    last_year = yearly.agg(F.max("year")).first()[0]
+    target = F.lit(last_year).cast("int") + F.lit(horizon)
     return fit.select(*keys, "years", F.col("last.year").alias("last_year"),
                       F.col("last.deaths").alias("last_deaths"),
                       target.cast("int").alias("forecast_year"), "slope",

@@ -21,12 +21,15 @@ def build_continent_backfill(silver_panel: DataFrame) -> DataFrame:
     """Every silver row, its continent replaced by its code's continent where known.
 
     A code's continent is the non-null continent of its greatest year having one (ties:
-    greatest text). One aggregate per code, joined back on the code.
+    greatest text). One aggregate per code, joined back on the code. Rows without a code
+    match nothing; a hash of name and year stands in for it, so that they spread over all tasks.
     """
     known = (silver_panel.where(F.col("country_code").isNotNull() & F.col("continent").isNotNull())
              .groupBy("country_code")
              .agg(F.max(F.struct("year", "continent")).getField("continent").alias("__code_continent")))
-    joined = silver_panel.join(known, "country_code", "left")
+    known = known.withColumnRenamed("country_code", "__code")
+    spread = F.coalesce("country_code", F.xxhash64("country_name", "year").cast("string"))
+    joined = silver_panel.join(known, (spread == F.col("__code")) & F.col("country_code").isNotNull(), "left")
     return joined.select(*[F.coalesce("__code_continent", "continent").alias("continent")
                            if c == "continent" else F.col(c) for c in silver_panel.columns])
 

@@ -1,7 +1,7 @@
 """Declared schemas of the landed inputs, and a reader that applies them.
 
-Reading with a declared schema skips inference and lets the Parquet scan prune columns
-and push filters down.
+Declared types hold whatever a file's own say, and the Parquet scan still prunes columns and
+pushes filters down.
 """
 
 from __future__ import annotations
@@ -72,13 +72,28 @@ RAW_SCHEMAS = {
 }
 
 
+class MissingColumnError(ValueError):
+    """A landed table lacks columns that its schema declares."""
+
+
 def raw_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
 def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Read one landed table from ``source_dir`` with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(source_dir, table))
+    """Read one landed table from ``source_dir``, its declared columns first.
+
+    Columns that the schema does not declare follow with the types they have in the file. A
+    declared column that the file lacks is an error, as it would read as nulls otherwise.
+    """
+    path, declared = raw_path(source_dir, table), RAW_SCHEMAS[table]
+    found = {field.name.lower(): field for field in spark.read.parquet(path).schema}
+    known = {name.lower() for name in declared.names}
+    missing = [name for name in declared.names if name.lower() not in found]
+    if missing:
+        raise MissingColumnError(f"{path} lacks {', '.join(missing)}")
+    more = [field for name, field in found.items() if name not in known]
+    return spark.read.schema(T.StructType([*declared.fields, *more])).parquet(path)
 
 
 def stream_raw(spark: SparkSession, source_dir: str, table: str,

@@ -64,14 +64,19 @@ def run_current_state(stream: DataFrame, checkpoint: str, table: str = STATE_TAB
     query.awaitTermination()
 
 
-def hourly_counts(stream: DataFrame, lateness: str = "4 days") -> DataFrame:
+def hourly_counts(stream: DataFrame, lateness: str | None = None) -> DataFrame:
     """Distinct commits and their operations per branch and UTC hour of author time.
 
-    Commits may arrive up to ``lateness`` after their author time and are still counted;
-    redelivered copies are dropped first, within the same watermark.
+    By default every commit counts, however late it arrives; the state holds the ids and the
+    hours seen so far. With ``lateness`` both are forgotten once the watermark on author time
+    passes them, and later commits are dropped. A single author time in the future moves that
+    watermark past punctual commits, so use it only where clients' clocks can be trusted.
     """
-    timed = stream.where(F.col("author_time").isNotNull()).withWatermark("author_time", lateness)
-    unique = timed.dropDuplicatesWithinWatermark(["commit_id"])
+    timed = stream.where(F.col("author_time").isNotNull())
+    if lateness is None:
+        unique = timed.dropDuplicates(["commit_id"])
+    else:
+        unique = timed.withWatermark("author_time", lateness).dropDuplicatesWithinWatermark(["commit_id"])
     counts = unique.groupBy("branch", F.window("author_time", "1 hour")).agg(
         F.count(F.lit(1)).alias("commits"), F.sum(F.size("operations")).cast("bigint").alias("operations"))
     return counts.select("branch", F.col("window.start").alias("window_start"),
@@ -80,7 +85,7 @@ def hourly_counts(stream: DataFrame, lateness: str = "4 days") -> DataFrame:
 
 def run_hourly_counts(stream: DataFrame, checkpoint: str, table: str = HOURLY_TABLE,
                       root: str | None = None, database: str | None = None,
-                      lateness: str = "4 days") -> None:
+                      lateness: str | None = None) -> None:
     writer = merging_writer(table, ["branch", "window_start"],
                             ["branch", "window_start", "window_end", "commits", "operations"],
                             root=root, database=database)

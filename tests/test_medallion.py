@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from conftest import assert_same_as_sql
+from pyspark.sql import functions as F
 
+from strata.plans import audits
 from strata.plans import medallion as m
+from strata.plans.specs import PANEL
+from strata.sources.raw import PANEL_SCHEMA, MissingColumnError, read_raw
 
 CASES = [
     (m.silver_panel, m.SILVER_PANEL_SQL),
@@ -49,3 +55,32 @@ def test_silver_panel_is_partitioned_and_prunes(spark, sf001):
     assert parts == years
     plan = spark.table(m.PANEL.silver_table).where("year = 2015")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "= 2015" in plan
+
+
+def test_columns_that_no_schema_declares_reach_silver(spark, sf001, scratch_dir):
+    raw = read_raw(spark, sf001, "consumption_panel").withColumn("survey wave", F.col("year") % 3)
+    raw.write.parquet(f"{scratch_dir}/consumption_panel.parquet")
+    silver = m.silver_frame(spark, scratch_dir, PANEL)
+    assert silver.columns == [*m.silver_frame(spark, sf001, PANEL).columns, "survey_wave"]
+    assert silver.where("survey_wave = year % 3").count() == m.silver_frame(spark, sf001, PANEL).count()
+
+
+def test_a_missing_column_is_an_error(spark, sf001, scratch_dir):
+    raw = read_raw(spark, sf001, "consumption_panel").drop("continent")
+    raw.write.parquet(f"{scratch_dir}/consumption_panel.parquet")
+    with pytest.raises(MissingColumnError, match="continent"):
+        m.silver_frame(spark, scratch_dir, PANEL)
+
+
+def test_rejected_rows_carry_reasons_and_record(spark, scratch_dir):
+    """Made-up panel rows: a complete one, one without values and one with NaN beside a null."""
+    rows = [("Arland", "ARL", 2010, 5.0, 900.0, 10, None), (None, "BRL", 2011, None, 800.0, None, "Europe"),
+            ("Corland", None, 2012, None, float("nan"), 30, None)]
+    raw = spark.createDataFrame(rows, PANEL_SCHEMA)
+    got = {tuple(r.reasons): json.loads(r.record) for r in audits.rejected_rows_of(raw, PANEL).collect()}
+    assert got == {
+        ("total_alcohol_consumption_per_capita", "population", "country_name"):
+            {"code": "BRL", "year": 2011, "gdp_per_capita_ppp_2017": 800.0, "continent": "Europe"},
+        ("total_alcohol_consumption_per_capita",):
+            {"entity": "Corland", "year": 2012, "gdp_per_capita_ppp_2017": "NaN", "population_estimate": 30},
+    }

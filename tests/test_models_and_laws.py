@@ -40,7 +40,7 @@ def test_deaths_forecast_equals_per_series_fit(spark, odd):
             slope, intercept = np.polyfit(x, y, 1)
         else:
             slope, intercept = 0.0, y.mean()
-        target = x.max() + 1
+        target = yearly.year.max() + 1
         assert got[key].forecast_year == int(target)
         assert math.isclose(got[key].forecast_deaths, max(intercept + slope * target, 0.0), rel_tol=1e-6, abs_tol=1e-6)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -65,6 +66,20 @@ def test_dedup_stream_appends_each_commit_once(spark, odd, scratch_dir):
     assert len(ids) == len(set(table.column("commit_id").to_pylist()))
 
 
+def test_hourly_counts_keep_very_late_commits_and_survive_a_wrong_clock(spark, scratch_dir):
+    """Made-up commits: one dated far in the future, then one that arrives a year late."""
+    times = [datetime(2025, 6, 1, 10), datetime(2099, 1, 1), datetime(2024, 6, 1, 10), datetime(2025, 6, 1, 10, 30)]
+    for i, time in enumerate(times):
+        row = (i, "main", None, None, time, datetime(2025, 6, 1, 11), "", None, [])
+        folder = os.path.join(scratch_dir, f"part-{i}")
+        spark.createDataFrame([row], COMMITS_SCHEMA).coalesce(1).write.parquet(folder)
+        streams.run_hourly_counts(
+            spark.readStream.schema(COMMITS_SCHEMA).parquet(os.path.join(scratch_dir, "part-*")),
+            os.path.join(scratch_dir, "ckpt"), table="hourly_late")
+    counts = {r.window_start: r.commits for r in read_table(spark, "hourly_late").collect()}
+    assert counts == {times[0]: 2, times[1]: 1, times[2]: 1}
+
+
 def test_hourly_counts_equal_batch_counts(spark, sf01, scratch_dir):
     # Commits in receiving order: first deliveries are at most three days late.
     odd = sf01
