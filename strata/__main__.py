@@ -34,6 +34,9 @@ def main(argv: list[str] | None = None) -> int:
         ingest.add_argument("--output", help="write the rows as Parquet to this new folder")
         ingest.add_argument("--show", type=int, default=0)
         ingest.add_argument("--master", default=None)
+        if name == "ingest-csv":
+            ingest.add_argument("--multi-line", action="store_true",
+                                help="allow line breaks in quoted fields; each file is then one task")
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
@@ -48,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         label, result = args.job, jobs[args.job](spark, args.source)
     elif args.command == "ingest-csv":
-        label, result = args.path, read_csv(spark, args.path, multi_line=True)
+        label, result = args.path, read_csv(spark, args.path, multi_line=args.multi_line)
     else:
         label, result = args.path, read_excel(spark, args.path)
     if args.output:
