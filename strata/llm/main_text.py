@@ -1,16 +1,21 @@
 """Main text of web pages, by consensus of each host's pages on where it stands.
 
 Pages of a host share templates. Every page first votes for the smallest container that
-holds nearly all of its text outside of menus, adverts and the like. Containers are named by
-their path of tags and classes, without numbers, so the same place has the same name on all
-pages. The path with most votes then tells for the whole host where to read the text.
+holds nearly all of its text outside of menus, adverts and the like. Containers are named by their path of tags
+and classes, without numbers, so the same place has the same name on all pages. The path with
+most votes then tells for the whole host where to read the text.
+
+Words like "sidebar" in a class mark surroundings, but also layouts that hold the whole text.
+So pages vote on marked elements too, by how much of their text those hold.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,13 +26,18 @@ from strata.llm.words import slices
 
 #: Share of a page's text that its main container holds.
 MAIN_SHARE = 0.85
+#: A marked element with less of a page's text than this is never its main text.
+MARKED_SHARE = 0.25
 
 CONTAINERS = frozenset("html body main article section div table tbody tr td center".split())
 #: Elements that run on within a line; all others end a block of text.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label
     mark q s samp small span strike strong sub sup time tt u var wbr""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-NOT_TEXT = frozenset("nav footer aside form menu dialog button object audio video canvas".split())
+#: Elements that hold an article whole, and those that no word in a class can mark.
+WHOLE = frozenset("article main".split())
+UNMARKED = WHOLE | {"html", "body"}
+NOT_TEXT = frozenset("nav footer aside menu dialog button object audio video canvas".split())
 #: Words in a class, id or role that mark what surrounds the text.
 SURROUNDINGS = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies discussion footer header hidden masthead menu nav navbar navigation newsletter
@@ -43,19 +53,27 @@ _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 _LETTERS = re.compile(r"[a-z]+")
 
 
-def blocks(html: str) -> list[tuple[str, str]]:
-    """Blocks of text outside of surroundings, in page order, each with its container's path."""
-    found: list[tuple[str, str]] = []
+class Block(NamedTuple):
+    """A block of text, its container's path, and those of the marked elements around it."""
+
+    path: str
+    text: str
+    marks: tuple[str, ...]
+
+
+def blocks(html: str) -> list[Block]:
+    """Blocks of text in page order, without those in elements that never hold main text."""
+    found: list[Block] = []
     parts: list[str] = []
-    # (tag, path of the container, whether its text is left out)
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    # (tag, path of the container, whether its text is left out, paths of marked elements)
+    stack: list[tuple[str, str, bool, tuple[str, ...]]] = [("", "", False, ())]
 
     def end_block() -> None:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             parts.clear()
             if text and not stack[-1][2]:
-                found.append((stack[-1][1], text))
+                found.append(Block(stack[-1][1], text, stack[-1][3]))
 
     at = 0
     for tag in _TAG.finditer(html):
@@ -81,13 +99,18 @@ def blocks(html: str) -> list[tuple[str, str]]:
         if name in VOID or tag[4].endswith("/") and name not in CONTAINERS:
             continue
         attributes = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _NAMES.finditer(tag[4])} if tag[4] else {}
-        marked = any(not SURROUNDINGS.isdisjoint(_LETTERS.findall(value)) for value in attributes.values())
-        left_out = name in NOT_TEXT or marked or name == "header" and not any(s[0] == "article" for s in stack)
-        if name in CONTAINERS or left_out:
+        in_article = any(s[0] in WHOLE for s in stack)
+        words = {word for value in attributes.values() for word in _LETTERS.findall(value)} & SURROUNDINGS
+        if in_article:
+            words.discard("header")  # there it holds the headline
+        marked = name == "form" or bool(words) and name not in UNMARKED
+        left_out = name in NOT_TEXT or name == "header" and not in_article
+        if name in CONTAINERS or left_out or marked:
             end_block()
             classes = ".".join(_LETTERS.findall(attributes.get("class", "")))
             path = f"{stack[-1][1]}/{name}.{classes}" if classes else f"{stack[-1][1]}/{name}"
-            stack.append((name, path, left_out or stack[-1][2]))
+            marks = (*stack[-1][3], path) if marked else stack[-1][3]
+            stack.append((name, path, left_out or stack[-1][2], marks))
     parts.append(html[at:])
     end_block()
     return found
@@ -97,10 +120,30 @@ def _is_within(path: str, container: str) -> bool:
     return path == container or path.startswith(f"{container}/")
 
 
-def main_container(found: list[tuple[str, str]]) -> str | None:
+def marked_text(found: list[Block]) -> dict[str, bool]:
+    """For every marked element of a page, whether it holds main text after all.
+
+    It does if it has more text than there is beside it outside of marked elements, and a good
+    part of the page's text.
+    """
+    sizes, beside, around = Counter(), Counter(), {}
+    for _, text, marks in found:
+        beside[marks[-1] if marks else ""] += len(text)
+        for outer, mark in zip(("", *marks), marks):
+            sizes[mark] += len(text)
+            around[mark] = outer
+    least = MARKED_SHARE * sum(beside.values())
+    return {mark: size > beside[around[mark]] and size >= least for mark, size in sizes.items()}
+
+
+def without_surroundings(found: list[Block], is_text: dict[str, bool]) -> list[Block]:
+    return [block for block in found if all(is_text[mark] for mark in block.marks)]
+
+
+def main_container(found: list[Block]) -> str | None:
     """The deepest path that holds nearly all text of a page; the first one of equally deep ones."""
     sizes: dict[str, int] = {}
-    for path, text in found:
+    for path, text, _ in found:
         while True:
             sizes[path] = sizes.get(path, 0) + len(text)
             if not path:
@@ -111,6 +154,15 @@ def main_container(found: list[tuple[str, str]]) -> str | None:
     return max(fitting, key=lambda path: path.count("/"), default=None)
 
 
+def main_blocks(found: list[Block], path: str | None) -> list[str]:
+    """Texts within the host's ``path``, or in the page's own main container if there are none."""
+    inside = [block.text for block in found if path is not None and _is_within(block.path, path)]
+    if inside or not found:
+        return inside
+    own = main_container(found)
+    return [block.text for block in found if _is_within(block.path, own)]
+
+
 def host_of(url: Column) -> Column:
     """The part after the first ``://`` up to a slash, question mark or hash, A-Z in lower case."""
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
@@ -129,28 +181,42 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            paths = [main_container(blocks(html or "")) for html in batch.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(paths, pa.string())], names=["host", "path"])
+            votes = Counter()
+            for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+                found = blocks(html or "")
+                is_text = marked_text(found)
+                votes.update((host, mark, yes) for mark, yes in is_text.items())
+                path = main_container(without_surroundings(found, is_text))
+                if path is not None:
+                    votes[host, path, None] += 1
+            hosts, paths, answers = zip(*votes) if votes else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(answers, pa.bool_()),
+                 pa.array(votes.values(), pa.int64())], names=["host", "path", "is_text", "pages"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             texts = []
-            for html, path in zip(batch.column("html").to_pylist(), batch.column("path").to_pylist()):
+            for html, path, disputed in zip(*(batch.column(name).to_pylist() for name in ("html", "path", "disputed"))):
                 found = blocks(html or "")
-                main = [text for place, text in found if path is not None and _is_within(place, path)]
-                if not main:
-                    own = main_container(found)
-                    main = [text for place, text in found if _is_within(place, own)] if found else []
-                texts.append("\n\n".join(main))
+                is_text = marked_text(found)
+                is_text.update((d["path"], d["is_text"]) for d in disputed or ())
+                texts.append("\n\n".join(main_blocks(without_surroundings(found, is_text), path)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id").cast(pa.int64()), batch.column("url"), pa.array(texts, pa.string())],
                 names=["page_id", "url", "text"])
 
-    votes = (pages.select("host", "html").mapInArrow(vote, "host string, path string").where("path is not null")
-             .groupBy("host", "path").agg(F.count(F.lit(1)).alias("votes")))
-    chosen = votes.groupBy("host").agg(F.max(F.struct("votes", "path")).alias("most")).select("host", "most.path")
+    votes = (pages.select("host", "html").mapInArrow(vote, "host string, path string, is_text boolean, pages long")
+             .groupBy("host", "path", F.col("is_text").isNotNull().alias("marked"))
+             .agg(F.sum("pages").alias("votes"), F.sum(F.when(F.col("is_text"), F.col("pages")).otherwise(0)).alias("yes")))
+    # Where all pages agree on a marked element, each of them finds the same on its own.
+    votes = votes.where("not marked or yes > 0 and yes < votes")
+    chosen = votes.groupBy("host").agg(
+        F.max(F.when(~F.col("marked"), F.struct("votes", "path"))).alias("most"),
+        F.collect_list(F.when(F.col("marked"), F.struct("path", (F.col("yes") * 2 > F.col("votes")).alias("is_text"))))
+        .alias("disputed")).select("host", "most.path", "disputed")
     # One short row per host: Spark sends it to all tasks if its files are small, and else joins by host.
-    return (pages.join(stored(chosen, "host_paths"), "host", "left").select("page_id", "url", "html", "path")
+    return (pages.join(stored(chosen, "host_paths"), "host", "left").select("page_id", "url", "html", "path", "disputed")
             .mapInArrow(read, "page_id long, url string, text string"))
 
 

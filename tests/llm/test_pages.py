@@ -25,6 +25,25 @@ def test_article_without_its_surroundings(spark):
     assert extract_main_text(pages(spark, [])).count() == 0
 
 
+def texts_of(spark, *html):
+    """Texts of pages of one host."""
+    rows = extract_main_text(pages(spark, [("http://a.b/", page) for page in html])).collect()
+    return [r.text for r in sorted(rows, key=lambda r: r.page_id)]
+
+
+def test_layouts_named_after_surroundings_keep_their_text(spark):
+    text = "A long text of the page. " * 9
+    layouts = ["<body class='single no-sidebar'><p>{}", "<body><main class='content with-sidebar'><p>{}",
+               "<body><article class='post has-comments'><p>{}", "<form id=page><p>{}",
+               "<body><div class='content with-sidebar'><div><p>{}</div><div class=sidebar>Side</div></div><div class=ad>Buy</div>"]
+    for layout in layouts:
+        assert texts_of(spark, layout.format(text)) == [text.strip()], layout
+    # Long comments on one page are none of its text, as the other pages of the host tell.
+    page = "<body><div class=text><p>{}</div><div class=comments><p>{}</div>"
+    assert texts_of(spark, page.format(text, "Nice!"), page.format(text, "Yes"), page.format("Short", text)) == [
+        text.strip(), text.strip(), "Short"]
+
+
 def expected(url):
     host = path = ""
     if url and "://" in url:
