@@ -1,7 +1,8 @@
 """Main text of web pages, by consensus of each host's pages on where it stands.
 
-Pages of a host share templates. Every page first votes for the smallest container that
-holds nearly all of its text outside of menus, adverts and the like. Containers are named by their path of tags
+Pages of a host share templates. Every page first votes for the container that holds its text
+outside of menus, adverts and the like: the article or main element if nearly all text is
+there, else the smallest container with all of it. Containers are named by their path of tags
 and classes, without numbers, so the same place has the same name on all pages. The path with
 most votes then tells for the whole host where to read the text.
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from strata.llm.tables import read_table, stored
 from strata.llm.words import slices
 
-#: Share of a page's text that its main container holds.
+#: Share of a page's text that its article or main element holds.
 MAIN_SHARE = 0.85
 #: A marked element with less of a page's text than this is never its main text.
 MARKED_SHARE = 0.25
@@ -140,8 +141,12 @@ def without_surroundings(found: list[Block], is_text: dict[str, bool]) -> list[B
     return [block for block in found if all(is_text[mark] for mark in block.marks)]
 
 
+def _holds_whole(path: str) -> bool:
+    return path.rpartition("/")[2].partition(".")[0] in WHOLE
+
+
 def main_container(found: list[Block]) -> str | None:
-    """The deepest path that holds nearly all text of a page; the first one of equally deep ones."""
+    """The outermost article or main element with nearly all text, else the deepest path with all."""
     sizes: dict[str, int] = {}
     for path, text, _ in found:
         while True:
@@ -149,16 +154,23 @@ def main_container(found: list[Block]) -> str | None:
             if not path:
                 break
             path = path.rpartition("/")[0]
-    enough = MAIN_SHARE * sizes.get("", 0)
-    fitting = [path for path, size in sizes.items() if size >= enough]
-    return max(fitting, key=lambda path: path.count("/"), default=None)
+    total = sizes.get("", 0)
+    whole = [path for path, size in sizes.items() if size >= MAIN_SHARE * total and _holds_whole(path)]
+    if whole:
+        return min(whole, key=lambda path: path.count("/"))
+    return max((path for path, size in sizes.items() if size == total), key=lambda path: path.count("/"), default=None)
 
 
 def main_blocks(found: list[Block], path: str | None) -> list[str]:
-    """Texts within the host's ``path``, or in the page's own main container if there are none."""
-    inside = [block.text for block in found if path is not None and _is_within(block.path, path)]
-    if inside or not found:
-        return inside
+    """Texts within the host's ``path``, or in the page's own main container if that path misses some.
+
+    Text beside an article or main element is not missed, unless it is as much as the text within.
+    """
+    if path is not None:
+        inside = [block.text for block in found if _is_within(block.path, path)]
+        held, total = sum(map(len, inside)), sum(len(block.text) for block in found)
+        if held == total or _holds_whole(path) and held * 2 > total:
+            return inside
     own = main_container(found)
     return [block.text for block in found if _is_within(block.path, own)]
 
@@ -173,8 +185,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every row of ``pages(page_id, url, html)``.
 
     Character references are decoded, white space within a block becomes one space, and blocks
-    are joined by an empty line. A page without its host's usual container is read by its own
-    vote. A null, empty or text-free page gives an empty text. A null url belongs to a host
+    are joined by an empty line. A page with text outside of its host's usual container is read by
+    its own vote. A null, empty or text-free page gives an empty text. A null url belongs to a host
     of its own. Repeated rows are read alike. Other columns are ignored.
     """
     pages = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))

@@ -44,6 +44,17 @@ def test_layouts_named_after_surroundings_keep_their_text(spark):
         text.strip(), text.strip(), "Short"]
 
 
+def test_headline_and_lead_outside_of_the_longest_container_stay(spark):
+    text = "A long text of the page. " * 40
+    for page in ("<body><article><header class=entry-header><h1>Title</h1></header><p>Lead</p><div class=body><p>{}</div></article>",
+                 "<body><div class=page><h1>Title</h1><p>Lead</p><div class=body><p>{}</div></div><div class=ad>Buy</div>"):
+        assert texts_of(spark, page.format(text), page.format(text), page.format("Short")) == [
+            *[f"Title\n\nLead\n\n{text.strip()}"] * 2, "Title\n\nLead\n\nShort"], page
+    # What stands beside the article on every page is no part of it, on short pages neither.
+    page = "<body><div>Our site</div><article><p>{}</article>"
+    assert texts_of(spark, page.format(text), page.format(text), page.format("Short text")) == [text.strip()] * 2 + ["Short text"]
+
+
 def expected(url):
     host = path = ""
     if url and "://" in url:
