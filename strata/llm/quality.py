@@ -16,9 +16,8 @@ from strata.llm.text_columns import lines, stripped, words
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A line is furniture if at least so many texts of a host, and so many per cent of them, have it.
+#: A line is furniture if at least so many different texts of a host have it, however large the host.
 FURNITURE_TEXTS = 20
-FURNITURE_PERCENT = 20
 MAX_FURNITURE_PERCENT = 50
 SYMBOLS = "[#*$%&|<>]"
 
@@ -74,12 +73,9 @@ def _furniture_chars(statistics: DataFrame) -> DataFrame:
     """
     texts = statistics.groupBy("host", "text_key").agg(F.first("lines").alias("lines"))
     texts = stored(texts, "host_texts")
-    found = (texts.select("host", F.explode(F.array_distinct("lines.key")).alias("key"))
-             .groupBy("host", "key").agg(F.count(F.lit(1)).alias("texts"))
-             .where(F.col("texts") >= FURNITURE_TEXTS))
-    hosts = texts.groupBy("host").agg(F.count(F.lit(1)).alias("host_texts"))
-    furniture = stored(found.join(hosts, "host").where(F.col("texts") * 100 >= F.col("host_texts") * FURNITURE_PERCENT)
-                       .select("host", "key"), "furniture_lines")
+    furniture = stored(texts.select("host", F.explode(F.array_distinct("lines.key")).alias("key"))
+                       .groupBy("host", "key").agg(F.count(F.lit(1)).alias("texts"))
+                       .where(F.col("texts") >= FURNITURE_TEXTS).select("host", "key"), "furniture_lines")
     return (texts.select("host", "text_key", F.explode("lines").alias("line"))
             .select("host", "text_key", F.col("line.key").alias("key"), F.col("line.chars").alias("chars"))
             .join(furniture, ["host", "key"])
