@@ -11,7 +11,7 @@ import base64
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -46,6 +46,12 @@ def _encoders(ranks: bytes):
             for name, pattern in (("general", SPLIT), ("single spaces", SPLIT_SINGLE_SPACES))]
 
 
+def text_encoder(ranks: bytes) -> Callable[[str], list[int]]:
+    """Ids of a text without special tokens; ``ranks`` is the content of a byte-pair rank file."""
+    general, single = _encoders(ranks)
+    return lambda text: (general if _TWO_SPACES.search(text) else single)(text)
+
+
 def token_pieces(docs: DataFrame, ranks: bytes, size: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT,
                  keep_ids: bool = True) -> DataFrame:
     """Tokenize ``docs(doc_id, text)`` and cut only what is longer than ``size``.
@@ -57,12 +63,11 @@ def token_pieces(docs: DataFrame, ranks: bytes, size: int = SEQUENCE_TOKENS, end
     document but the first are full. Other columns are ignored.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        general, single = _encoders(ranks)
+        encode = text_encoder(ranks)
         for batch in slices(batches, "text"):
             rows, pieces, starts, lengths, sums, ids = [], [], [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                text = text or ""
-                tokens = (general if _TWO_SPACES.search(text) else single)(text)
+                tokens = encode(text or "")
                 tokens.append(end_id)
                 tokens = np.array(tokens, dtype="<u4")
                 first = len(tokens) % size or size
