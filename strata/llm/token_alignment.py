@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -29,8 +31,11 @@ from strata.llm.packing import read_ranks, text_encoder
 from strata.llm.tables import read_table, stored
 from strata.llm.words import lists_of, slices
 
-#: A pair of ids is held as one number: the first one times this, plus the second.
-SECOND_IDS = 1 << 32
+#: Between single words both tokenizers always end a token, so each distinct word of a batch is
+#: aligned once. Spaces next to other white space may join it in one token.
+PART_ENDS = re.compile(r"(?<=\S) (?=\S)")
+#: A pair of ids is held as one number: the first one times this, plus the second. Ids stay below it.
+SECOND_IDS = 1 << 20
 
 
 class Vocabularies(NamedTuple):
@@ -58,36 +63,58 @@ def vocabularies(ranks: bytes, pieces: bytes) -> Vocabularies:
     return Vocabularies([table.get(i, b"") for i in range(max(table) + 1)], second)
 
 
-class Alignment(NamedTuple):
-    """Groups of one text, in order of its bytes, and the linked pairs of ids."""
+class Links(NamedTuple):
+    """How the tokens of some stretches of text correspond; ``bounds`` separate the stretches."""
 
-    groups: int
-    pairs: np.ndarray
-    order: np.ndarray     # positions of the tokens in the first ids, then the second, group by group
-    follows: np.ndarray   # after each of them: 0 if its group goes on, 1 if the other tokenizer does, 2 at its end
+    groups: np.ndarray        # number of groups in each stretch
+    pairs: np.ndarray         # linked ids, as one number each
+    pair_bounds: np.ndarray
+    texts: bytes              # groups as ``a1,a2|b1;``, with decimal ids
+    text_bounds: np.ndarray
 
 
-def align(first: np.ndarray, first_ends: np.ndarray, second: np.ndarray, second_ends: np.ndarray) -> Alignment:
-    """Align two sequences of ids by the byte offsets at which their tokens end.
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of some lists, and the number of the list that each comes from."""
+    return (np.fromiter(chain.from_iterable(lists), np.int64),
+            np.repeat(np.arange(len(lists)), np.fromiter(map(len, lists), np.int64)))
 
-    Two tokens are linked if their bytes overlap. Between two neighbouring ends of either
-    side lie bytes of one pair of tokens, and no other such stretch has that pair.
+
+def _bounds(owners: np.ndarray, owned: int, sizes: np.ndarray | None = None) -> np.ndarray:
+    """Where the things of each owner start, in an array ordered by owner."""
+    return np.concatenate([[0], np.cumsum(np.bincount(owners, sizes, owned))]).astype(np.int64)
+
+
+def _written_ids(size: int) -> np.ndarray:
+    """Decimal ids below ``size`` with the sign that follows: first with ``,``, then ``|``, then ``;``."""
+    return np.array([f"{i}{sign}" for sign in ",|;" for i in range(size)], dtype=bytes)
+
+
+def align(first: list[list[int]], second: list[list[int]], sizes: list[np.ndarray], written: np.ndarray) -> Links:
+    """Align two ways to cut the same stretches of bytes; ``sizes`` are the bytes of each id.
+
+    Tokens are linked if their bytes overlap. From one end of a token, of either side, to the
+    next one lie bytes of one pair of tokens, and no other such stretch has that pair.
     """
-    ends = np.union1d(first_ends, second_ends)
-    pairs = (first[np.searchsorted(first_ends, ends)] * SECOND_IDS + second[np.searchsorted(second_ends, ends)])
-    common = np.intersect1d(first_ends, second_ends, assume_unique=True)
-    group = np.concatenate([np.searchsorted(common, first_ends), np.searchsorted(common, second_ends)])
-    side = np.repeat([0, 1], [len(first), len(second)])
+    (a, of_a), (b, of_b) = _flat(first), _flat(second)
+    ends_a, ends_b = np.cumsum(sizes[0][a]), np.cumsum(sizes[1][b])
+    ends = np.zeros(1 + (int(ends_a[-1]) if len(a) else 0), dtype=np.uint8)
+    ends[ends_a] = 1
+    ends[ends_b] += 2
+    both = np.cumsum(ends == 3)  # groups that end up to each byte
+    group = np.concatenate([both[ends_a - 1], both[ends_b - 1]])
+    ends = ends[np.flatnonzero(ends)]
+    at_a, at_b = np.cumsum(ends & 1) - (ends & 1), np.cumsum(ends >> 1) - (ends >> 1)
+    side = np.repeat([0, 1], [len(a), len(b)])
     order = np.argsort(group * 2 + side, kind="stable")
     group, side = group[order], side[order]
-    follows = np.full(len(order), 2)
-    follows[:-1] = np.where(group[1:] != group[:-1], 2, side[1:] != side[:-1])
-    return Alignment(len(common), pairs, order, follows)
-
-
-def _token_texts(size: int) -> list[str]:
-    """Decimal ids with the sign that follows them, for ``follows`` 0, 1 and 2."""
-    return [f"{i}{sign}" for sign in ",|;" for i in range(size)]
+    sign = np.full(len(order), 2)
+    sign[:-1] = np.where(group[1:] != group[:-1], 2, side[1:] != side[:-1])
+    texts = written[np.concatenate([a, b])[order] + sign * (len(written) // 3)]
+    letters = texts.view(np.uint8).reshape(len(texts), written.itemsize)
+    owners = of_a[at_a]
+    return Links(np.bincount(owners, ends == 3, len(first)).astype(np.int64), a[at_a] * SECOND_IDS + b[at_b],
+                 _bounds(owners, len(first)), letters[letters > 0].tobytes(),
+                 _bounds(np.concatenate([of_a, of_b])[order], len(first), (letters > 0).sum(axis=1)))
 
 
 def aligned_tokens(docs: DataFrame, ranks: bytes, pieces: bytes) -> DataFrame:
@@ -97,60 +124,64 @@ def aligned_tokens(docs: DataFrame, ranks: bytes, pieces: bytes) -> DataFrame:
     space goes before each text, as the second puts one there itself. Returns one row per row of
     ``docs``: ``row`` (its number), ``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``,
     ``groups_sha256`` of the groups written as ``a1,a2|b1;a3|b2,b3``, the links between ids of the
-    same bytes (``same``, first ids only) and all others (``pairs``), each with the times that
+    same bytes (``same``, first ids only) and all others (``pair``), each with the times that
     they occur in the text. A null or empty text, or one that a tokenizer can't restore,
     has no tokens and an empty digest. Other columns are ignored.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import sentencepiece
 
-        encode = text_encoder(ranks)
+        encode, known = text_encoder(ranks), vocabularies(ranks, pieces)
         processor = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        vocabulary = vocabularies(ranks, pieces)
-        same = vocabulary.same_bytes()
-        sizes = [np.array([len(text) for text in side]) for side in vocabulary]
-        width = max(map(len, vocabulary))
-        texts = _token_texts(width)
+        same, sizes = known.same_bytes(), [np.array(list(map(len, side))) for side in known]
+        written = _written_ids(max(map(len, known)))
         row = TaskContext.get().partitionId() << 36
         for batch in slices(batches, "text"):
-            numbers, digests, found = [], [], {"same": [], "same_times": [], "pairs": [], "pair_times": []}
-            for text in batch.column("text").to_pylist():
-                first, second = (encode(" " + text), processor.encode(text, num_threads=1)) if text else ([], [])
-                whole = b" " + text.encode() if text else b""
-                if any(b"".join(map(tokens.__getitem__, ids)) != whole for tokens, ids in zip(vocabulary, (first, second))):
-                    first, second = [], []
-                if not first:
-                    numbers.append((0, 0, 0, 0))
-                    digests.append("")
-                    for column in found.values():
-                        column.append(np.zeros(0, np.int64))
-                    continue
-                a, b = np.array(first), np.array(second)
-                aligned = align(a, np.cumsum(sizes[0][a]), b, np.cumsum(sizes[1][b]))
-                signed = np.concatenate([a, b])[aligned.order] + aligned.follows * width
-                digests.append(hashlib.sha256("".join(map(texts.__getitem__, signed.tolist()))[:-1].encode()).hexdigest())
-                numbers.append((len(a), len(b), aligned.groups, len(aligned.pairs)))
-                pairs, times = np.unique(aligned.pairs, return_counts=True)
-                ids = pairs // SECOND_IDS
-                direct = same[ids] == pairs % SECOND_IDS
-                for name, column in (("same", ids[direct]), ("same_times", times[direct]),
-                                     ("pairs", pairs[~direct]), ("pair_times", times[~direct])):
-                    found[name].append(column)
-            columns = {"row": pa.array(np.arange(row, row + batch.num_rows)),
-                       "doc_id": batch.column("doc_id").cast(pa.int64())}
-            columns |= {name: pa.array(column, pa.int64())
-                        for name, column in zip(("n_a", "n_b", "n_groups", "n_links"), zip(*numbers))}
-            columns["groups_sha256"] = pa.array(digests)
-            for name, column in found.items():
-                bounds = np.concatenate([[0], np.cumsum([len(x) for x in column])])
-                columns[name] = lists_of(pa.array(np.concatenate(column)).cast(
-                    pa.int64() if name == "pairs" else pa.int32()), bounds)
+            texts = [PART_ENDS.split(text) if text else [] for text in batch.column("text").to_pylist()]
+            numbers = {part: i for i, part in enumerate(set(chain.from_iterable(texts)))}
+            second = processor.encode(list(numbers), num_threads=1)
+            lost = {part for part, ids in zip(numbers, second)
+                    if b"".join(map(known.second.__getitem__, ids)) != b" " + part.encode()}
+            first = [[] if part in lost else encode(" " + part) for part in numbers]
+            second = [ids if other else [] for ids, other in zip(second, first)]
+            links = align(first, second, sizes, written)
+            if lost:
+                texts = [text if lost.isdisjoint(text) else [] for text in texts]
+
+            digests = []
+            cuts = links.text_bounds.tolist()
+            groups = dict(zip(numbers, (links.texts[start:end] for start, end in zip(cuts, cuts[1:]))))
+            for text in texts:
+                digests.append(hashlib.sha256(b"".join(map(groups.__getitem__, text))[:-1]).hexdigest() if text else "")
+            parts, owners = _flat([list(map(numbers.__getitem__, text)) for text in texts])
+
+            def total(of_part: np.ndarray) -> pa.Array:
+                return pa.array(np.bincount(owners, of_part[parts], len(texts)).astype(np.int64))
+
+            columns = {"row": pa.array(np.arange(row, row + len(texts))), "doc_id": batch.column("doc_id").cast(pa.int64()),
+                       "n_a": total(np.fromiter(map(len, first), np.int64)), "n_b": total(np.fromiter(map(len, second), np.int64)),
+                       "n_groups": total(links.groups), "n_links": total(np.diff(links.pair_bounds)),
+                       "groups_sha256": pa.array(digests)}
+            # Each text's distinct pairs, with their times: first those of its distinct parts, then their sums.
+            own, often = np.unique(owners * len(numbers) + parts, return_counts=True)
+            owners, parts = np.divmod(own, max(len(numbers), 1))
+            lengths = np.diff(links.pair_bounds)[parts]
+            at = np.arange(lengths.sum()) + np.repeat(links.pair_bounds[parts] - np.cumsum(lengths) + lengths, lengths)
+            pairs, places = np.unique(np.repeat(owners, lengths) * SECOND_IDS ** 2 + links.pairs[at], return_inverse=True)
+            times = np.bincount(places, np.repeat(often, lengths), len(pairs)).astype(np.int32)
+            owners, pairs = np.divmod(pairs, SECOND_IDS ** 2)
+            ids = pairs // SECOND_IDS
+            direct = same[ids] == pairs % SECOND_IDS
+            for name, chosen, values in (("same", direct, ids.astype(np.int32)), ("pair", ~direct, pairs)):
+                bounds = _bounds(owners[chosen], len(texts))
+                columns |= {name: lists_of(pa.array(values[chosen]), bounds),
+                            f"{name}_times": lists_of(pa.array(times[chosen]), bounds)}
             yield pa.RecordBatch.from_pydict(columns)
-            row += batch.num_rows
+            row += len(texts)
 
     return docs.select("doc_id", "text").mapInArrow(
         cut, "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
-             "same array<int>, same_times array<int>, pairs array<long>, pair_times array<int>")
+             "same array<int>, same_times array<int>, pair array<long>, pair_times array<int>")
 
 
 def _counts_of_same(aligned: DataFrame, size: int) -> np.ndarray:
@@ -183,7 +214,7 @@ class PairCounts(NamedTuple):
 def pair_counts(aligned: DataFrame, size: int) -> PairCounts:
     """Count the links of stored :func:`aligned_tokens` over all texts; ``size`` is that of the first vocabulary."""
     same = _counts_of_same(aligned, size)
-    others = stored(aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("texts")),
+    others = stored(aligned.select(F.explode("pair").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("texts")),
                     "token_pairs")
     best = same.copy()
     for a, texts in others.groupBy(F.expr(f"pair div {SECOND_IDS}").alias("a")).agg(F.max("texts")).collect():
@@ -221,8 +252,8 @@ def link_sums(aligned: DataFrame, counts: PairCounts) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "n_best": pa.array(sums[0]), "count_sum": pa.array(sums[1])})
 
     direct = aligned.select("row", "same", "same_times").mapInArrow(add, "row long, n_best long, count_sum long")
-    links = stored(aligned.select("row", F.explode(F.arrays_zip("pairs", "pair_times")).alias("link"))
-                   .select("row", F.col("link.pairs").alias("pair"), F.col("link.pair_times").alias("times")), "token_links")
+    links = stored(aligned.select("row", F.explode(F.arrays_zip("pair", "pair_times")).alias("link"))
+                   .select("row", F.col("link.pair").alias("pair"), F.col("link.pair_times").alias("times")), "token_links")
     used = np.flatnonzero(best)
     most = aligned.sparkSession.createDataFrame(pa.table({"a": used, "most": best[used]}))
     values = stored(counts.others.withColumn("a", F.expr(f"pair div {SECOND_IDS}")).join(F.broadcast(most), "a")
