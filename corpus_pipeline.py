@@ -12,31 +12,38 @@ from pyspark.sql import functions as F
 
 from strata.llm import decontamination, line_duplicates, near_duplicates, packing, quality
 from strata.llm.tables import read_table, stored
+from strata.llm.text_columns import words
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
+    """Documents that the quality rules keep; null, empty and short texts go, copies stay."""
     return quality.keep_good_documents(docs)
 
 
 def without_frequent_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """All documents; lines that ten or more share stay only where they first occur."""
+    """Documents without lines that ten or more share; such a line stays only where it first occurs.
+
+    A document that loses lines and has fewer than ``quality.MIN_WORDS`` words left goes. One that
+    loses none stays as it is, also if it is null or empty.
+    """
     cleaned = line_duplicates.drop_frequent_lines(docs, keep_first=True)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    depleted = (F.col("n_dropped") > 0) & (F.size(words(F.col("text"))) < quality.MIN_WORDS)
+    return (cleaned.where(~depleted)
+            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, by shingles of five words."""
+    """One document of each group of near duplicates, by shingles of five words; texts without words stay."""
     return near_duplicates.keep_one_of_each(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that cover no benchmark item."""
+    """Documents that cover no benchmark item; null and empty texts cover none."""
     return decontamination.without_leaks(docs, read_table(spark, source_dir, "benchmark"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token pieces with their ids and their place in sequences of 1024 tokens."""
+    """Token pieces with their ids and their place in sequences of 1024 tokens; repeated rows each get one."""
     return packing.pack_pieces(packing.token_pieces(docs, packing.read_ranks()))
 
 
