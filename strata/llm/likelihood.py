@@ -180,10 +180,13 @@ def score_texts(docs: DataFrame, model: bytes, held_out: Column) -> DataFrame:
         "word", "rows", (F.col("seen") > 0).alias("known"), (F.log10(F.col("seen") + 1) - among).alias("base"),
         (F.when(F.col("seen") > 0, F.log10(F.col("seen") + F.pow(F.lit(10.0), new))).otherwise(new) - among)
         .alias("log")), "word_scores")
-    return (with_values(tokens, values, ["word"], "rows").groupBy("row", "doc_id", "held_out")
-            .agg(F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("n_known"),
-                 F.lit(n).cast("long").alias("train_tokens"), F.sum(F.col("n") * F.col("base")).alias("base_score"),
-                 F.sum(F.col("n") * F.col("log")).alias("score")).drop("row"))
+    # Only the end of a text carries its columns on; its other words travel light.
+    scored = with_values(tokens.select("row", "word", "n"), values, ["word"], "rows").groupBy("row").agg(
+        F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("n_known"),
+        F.lit(n).cast("long").alias("train_tokens"), F.sum(F.col("n") * F.col("base")).alias("base_score"),
+        F.sum(F.col("n") * F.col("log")).alias("score"))
+    return (tokens.where(F.col("word") == END).select("row", "doc_id", "held_out").join(scored, "row")
+            .drop("row"))
 
 
 def read_pieces(folder: str | None = None) -> bytes:

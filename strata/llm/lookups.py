@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 #: Keys on at least one in so many rows are looked up in a broadcast table. As each takes up that
 #: share of the rows, there can't be more of them than this.
-MOST_HOT_KEYS = 10_000
+MOST_HOT_KEYS = 100_000
 
 
 def with_values(rows: DataFrame, values: DataFrame, keys: list[str], found: str) -> DataFrame:

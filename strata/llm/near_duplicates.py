@@ -271,22 +271,38 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def _with_own_ids(docs: DataFrame) -> DataFrame:
+    """``doc`` and ``node``: the ``doc_id``, or a number of its own for a text whose ``doc_id`` another has.
+
+    Of several texts with one ``doc_id``, the one with the least hash keeps it.
+    """
+    rows = as_rows(docs).withColumn("text_key", F.xxhash64(F.coalesce("doc.text", F.lit(""))))
+    shared = (rows.groupBy(F.col("doc.doc_id").alias("shared_id")).agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
+              .where("shared_id is not null and low < high").select("shared_id", "low"))
+    own = F.xxhash64("doc.doc_id", "text_key").bitwiseAND((1 << 62) - 1) + (1 << 62)
+    return (rows.join(stored(shared, "shared_ids"), F.col("doc.doc_id") == F.col("shared_id"), "left")
+            .select("doc", F.when(F.col("text_key") != F.col("low"), own).otherwise(F.col("doc.doc_id")).alias("node")))
+
+
 def keep_one_of_each(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs``, with all its columns, less all but the first document of each group.
 
-    The first is the one with the least ``doc_id``. Rows equal in ``doc_id`` and text are copies
-    too, and one of them stays; rows without ``doc_id`` or without words all stay.
+    The first is the one with the least ``doc_id``. Different texts may share a ``doc_id``; they
+    are judged each for itself, and come last. Rows equal in ``doc_id`` and text are copies too,
+    and one of them stays; rows without ``doc_id`` or without words all stay.
     """
-    judged = near_duplicates(docs, words_per_shingle, percent)
-    gone = stored(judged.where(~F.col("kept")).select("doc_id").distinct(), "duplicates")
-    left = as_rows(docs).join(gone, F.col("doc.doc_id") == F.col("doc_id"), "left_anti")
-    repeated = stored(judged.where("kept and n_shingles > 0 and doc_id is not null")
-                      .groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "repeated_rows")
+    rows = _with_own_ids(docs)
+    judged = near_duplicates(rows.select(F.col("node").alias("doc_id"), F.col("doc.text").alias("text")), words_per_shingle, percent)
+    judged = stored(judged.where("doc_id is not null and n_shingles > 0"), "judged")
+    gone = judged.where(~F.col("kept")).select(F.col("doc_id").alias("node")).distinct()
+    left = rows.join(gone, "node", "left_anti")
+    repeated = stored(judged.where("kept").groupBy(F.col("doc_id").alias("again")).agg(F.count(F.lit(1)).alias("n"))
+                      .where("n > 1").select("again"), "repeated_rows")
     if repeated.isEmpty():
         return left.select(columns_of(docs))
-    marked = left.join(repeated, F.col("doc.doc_id") == F.col("doc_id"), "left")
-    once = marked.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return marked.where("doc_id is null").unionByName(once).select(columns_of(docs))
+    marked = left.join(repeated, F.col("node") == F.col("again"), "left")
+    once = marked.where("again is not null").dropDuplicates(["node"])
+    return marked.where("again is null").unionByName(once).select(columns_of(docs))
 
 
 def document_components(spark: SparkSession, source_dir: str) -> DataFrame:

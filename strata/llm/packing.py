@@ -20,12 +20,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import read_table, stored
+from strata.llm.tables import as_rows, columns_of, read_table, stored
 from strata.llm.words import slices
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: Marks the end of a text in the tokenizer's own training data; a text that holds it gets its id.
+SPECIAL = "<|endoftext|>"
 #: Items packed together in one task; more are packed in several blocks.
 BLOCK_ITEMS = 200_000
 
@@ -56,14 +58,25 @@ def token_pieces(docs: DataFrame, ranks: bytes, size: int = SEQUENCE_TOKENS, end
                  keep_ids: bool = True) -> DataFrame:
     """Tokenize ``docs(doc_id, text)`` and cut only what is longer than ``size``.
 
-    ``ranks`` is the content of a byte-pair rank file. Each document ends with ``end_id``; a
+    ``ranks`` is the content of a byte-pair rank file; the id after its last one stands for
+    ``SPECIAL``. Each document ends with ``end_id``; a
     null or empty text consists of it alone. Returns per piece: ``doc_id``, ``piece`` (from
     0), ``start`` (tokens of the document before it), ``length``, ``ids_crc32`` (of the ids as
     little-endian 32-bit numbers) and, with ``keep_ids``, the ``ids``. All pieces of a cut
     document but the first are full. Other columns are ignored.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(ranks)
+        plain = text_encoder(ranks)
+        special_id = len(ranks.splitlines())
+
+        def encode(text: str) -> list[int]:
+            ids = plain(text[:end] if (end := text.find(SPECIAL)) >= 0 else text)
+            while end >= 0:
+                start = end + len(SPECIAL)
+                end = text.find(SPECIAL, start)
+                ids += [special_id, *plain(text[start:end] if end >= 0 else text[start:])]
+            return ids
+
         for batch in slices(batches, "text"):
             rows, pieces, starts, lengths, sums, ids = [], [], [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
@@ -151,16 +164,20 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give each row of ``pieces`` a ``sequence_id`` and an ``offset``, by its ``length``.
 
     Lengths lie between 1 and ``size``. The rows of a sequence follow each other without
-    gaps from offset 0. All other columns pass through.
+    gaps from offset 0. All other columns pass through; a ``sequence_id`` or ``offset`` that was
+    there is replaced. Only numbers and lengths of the rows are packed, and the places found are
+    joined to the rows at the end.
     """
-    columns = pieces.columns
-    placed = stored(_packed(pieces, size), "packed_pieces")
+    rows = stored(as_rows(pieces).withColumn("item", F.monotonically_increasing_id()), "pieces")
+    placed = stored(_packed(rows.select("item", F.col("doc.length").alias("length")), size), "packed_pieces")
     fills = placed.groupBy("bin").agg(F.sum("length").alias("length"))
     open_bins = stored(fills.where(F.col("length") < size).withColumnRenamed("bin", "item"), "underfull")
-    moved, left = None, open_bins.count()
+    moved, left, turn = None, open_bins.count(), 0
     while left > 1:
         blocks = -(-left // BLOCK_ITEMS)
-        merged = stored(_packed(open_bins.repartition(blocks, "item"), size), "merged")
+        turn += 1
+        mixed = open_bins.repartition(blocks, F.xxhash64(F.lit(turn), "item"))
+        merged = stored(_packed(mixed, size), "merged")
         # A merged sequence takes the id of one of those that it is made of.
         names = merged.groupBy("bin").agg(F.min("item").alias("into"), F.sum("length").alias("length"))
         steps = merged.join(names.select("bin", "into"), "bin").select("item", "into", F.col("offset").alias("shift"))
@@ -172,14 +189,17 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
         moved = stored(moved, "moved")
         open_bins = stored(names.where(F.col("length") < size).select(F.col("into").alias("item"), "length"), "underfull")
         before, left = left, open_bins.count()
+        # A block is far larger than the number of different lengths, so once mixed blocks hardly
+        # close any sequence, larger ones would not either.
         if blocks == 1 or left > 0.99 * before:
             break
-    if moved is None:
-        return placed.withColumnRenamed("bin", "sequence_id").select(*columns, "sequence_id", "offset")
-    return (placed.join(moved.withColumnRenamed("item", "bin"), "bin", "left")
-            .withColumn("sequence_id", F.coalesce("into", "bin"))
-            .withColumn("offset", F.col("offset") + F.coalesce("shift", F.lit(0)))
-            .select(*columns, "sequence_id", "offset"))
+    places = placed.select("item", F.col("bin").alias("sequence_id"), "offset")
+    if moved is not None:
+        places = (places.join(moved.withColumnRenamed("item", "sequence_id"), "sequence_id", "left")
+                  .select("item", F.coalesce("into", "sequence_id").alias("sequence_id"),
+                          (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset")))
+    return rows.join(stored(places, "places"), "item").select(
+        *columns_of(pieces, "sequence_id", "offset"), "sequence_id", "offset")
 
 
 def read_ranks(folder: str | None = None) -> bytes:

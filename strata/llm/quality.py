@@ -3,7 +3,8 @@
 Two kinds of rules apply. Some look at a text alone: its length in words, and how many of its
 words lie in repeated three-word windows. Others need the whole corpus: a line found in many
 different texts of one host is page furniture, and a document that consists mostly of such
-lines has nothing left without them.
+lines has nothing left without them. The first text with a line keeps it, so of an article with
+many near copies one is left.
 """
 
 from __future__ import annotations
@@ -71,14 +72,16 @@ def _furniture_chars(statistics: DataFrame) -> DataFrame:
 
     Copies of a text count once, so that a document is not rejected for having been copied.
     """
-    texts = statistics.groupBy("host", "text_key").agg(F.first("lines").alias("lines"))
+    texts = statistics.groupBy("host", "text_key").agg(F.first("lines").alias("lines"), F.min("doc_id").alias("doc_id"))
     texts = stored(texts, "host_texts")
-    furniture = stored(texts.select("host", F.explode(F.array_distinct("lines.key")).alias("key"))
-                       .groupBy("host", "key").agg(F.count(F.lit(1)).alias("texts"))
-                       .where(F.col("texts") >= FURNITURE_TEXTS).select("host", "key"), "furniture_lines")
+    furniture = stored(texts.select("host", "doc_id", "text_key", F.explode(F.array_distinct("lines.key")).alias("key"))
+                       .groupBy("host", "key").agg(F.count(F.lit(1)).alias("texts"),
+                                                   F.min(F.struct("doc_id", "text_key")).alias("first"))
+                       .where(F.col("texts") >= FURNITURE_TEXTS).select("host", "key", "first.text_key"), "furniture_lines")
     return (texts.select("host", "text_key", F.explode("lines").alias("line"))
             .select("host", "text_key", F.col("line.key").alias("key"), F.col("line.chars").alias("chars"))
-            .join(furniture, ["host", "key"])
+            .join(furniture.withColumnRenamed("text_key", "first"), ["host", "key"])
+            .where(F.col("text_key") != F.col("first"))
             .groupBy("host", "text_key").agg(F.sum("chars").alias("n_furniture_chars")))
 
 
@@ -87,7 +90,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` holds for fewer than 50 words, or more than half of them in repeated
     three-word windows. ``kept`` is false then, and for a document of which more than half the
-    characters stand in furniture lines of its host (``source``). A null text has no words and
+    characters stand in furniture lines of its host (``source``) that an earlier text has. A null text has no words and
     fails; a null source is a host of its own. Repeated rows are judged alike. Other columns
     are ignored.
     """

@@ -107,6 +107,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
     for batch in batches:
         if not batch.num_rows:
             continue
+        # Workers are reused, so what earlier batches took would add up beside the JVM's memory.
+        pa.default_memory_pool().release_unused()
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes) // SLICE_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]

@@ -7,13 +7,12 @@ from tokenizers import Tokenizer
 from rows import documents
 from strata.llm.packing import best_fit, pack_pieces, read_ranks, token_pieces
 
-TEXTS = [(1, None), (2, ""), (3, "a  b   c\n\n\n d"), (4, "x" * 20_000), (5, " " * 5_000), (6, "<|endoftext|> it's"),
+TEXTS = [(1, None), (2, ""), (3, "a  b   c\n\n\n d"), (4, "x" * 20_000), (5, " " * 5_000), (6, "<|endoftext|> it's<|endoftext|><|endoftext|>"),
          (7, "é\u3000b 😀  \n"), (8, "one two " * 3_000), (9, "w " * 1023), (None, "w"), (9, "w")]
 
 
 def test_pieces_restore_the_ids_and_fill_sequences(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = pack_pieces(token_pieces(documents(spark, TEXTS), read_ranks())).collect()
     for doc_id, text in TEXTS[:8]:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]

@@ -31,14 +31,15 @@ def test_documents_of_furniture_go_but_copies_stay(spark):
     docs = documents(spark, own + copies + rich)
     kept = keep_good_documents(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {doc_id for doc_id, _ in copies + rich}
+    # The first page of a host keeps the menu that it shares with later ones.
+    assert {r.doc_id for r in kept.collect()} == {0} | {doc_id for doc_id, _ in copies + rich}
 
 
 def test_furniture_of_a_part_of_a_large_host(spark):
     menu = "\n".join(" ".join(f"menu{i}{j}" for j in range(12)) for i in range(6))
     own = [(i, f"{menu}\nw{i}") for i in range(25)]
     others = [(100 + i, " ".join(f"v{i}x{j}" for j in range(60))) for i in range(300)]
-    assert {r.doc_id for r in keep_good_documents(documents(spark, own + others)).collect()} == {i for i, _ in others}
+    assert {r.doc_id for r in keep_good_documents(documents(spark, own + others)).collect()} == {0} | {i for i, _ in others}
 
 
 def expected_lines(texts, keep_first):
