@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.casts import lenient_int
 from strata.operators.clean import rejected_rows as rejected_rows_of
+from strata.operators.model import as_int
 from strata.plans.medallion import (SILVER_DEATHS_CTE, SILVER_PANEL_CTE, SILVER_SNAPSHOT_CTE,
                                     silver_frame)
+from strata.plans.publish import GOLD_CTES, gold_from_raw
 from strata.plans.specs import DATASETS, DEATHS, PANEL, SNAPSHOT, SNAPSHOT_YEAR
 from strata.sources.raw import read_raw
 from strata.sources.tables import replace_table
@@ -46,6 +51,49 @@ def orphan_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshot_only.unionByName(panel_only)
 
 
+#: Which column of each gold fact refers to which dimension's column of the same name.
+REFERENCES = (
+    ("gold_fact_alcohol_consumption_gdp", "country_code", "gold_dim_country"),
+    ("gold_fact_alcohol_consumption_gdp", "year", "gold_dim_year"),
+    ("gold_fact_happiness_alcohol_consumption", "country_code", "gold_dim_country"),
+    ("gold_fact_happiness_alcohol_consumption", "year", "gold_dim_year"),
+    ("gold_fact_alcohol_specific_deaths", "year", "gold_dim_year"),
+    ("gold_fact_alcohol_specific_deaths", "cause_of_death_description", "gold_dim_death_cause"),
+)
+
+
+def reference_counts(fact: DataFrame, column: str, dimension: DataFrame) -> DataFrame:
+    """How many rows of ``fact`` find no, one or several rows of ``dimension`` by ``column``: one row.
+
+    Both sides are counted by key before they meet, so a key moves as one row however often it
+    occurs. A text key is read as a number where the dimension has numbers, and matches nothing if
+    it is none. ``null_keys``, ``unmatched``, ``matched_once`` and ``matched_many`` add up to ``fact_rows``.
+    """
+    numeric = not isinstance(dimension.schema[column].dataType, T.StringType)
+    keys = fact.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    keys = keys.select(F.col(column).isNull().alias("is_null"), "rows",
+                       (as_int(keys, column) if numeric else F.col(column)).alias("key"))
+    found = dimension.groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("matches"))
+
+    def rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0)).cast("bigint")
+
+    matches = F.coalesce("matches", F.lit(0))
+    return keys.join(found, "key", "left").agg(
+        rows(F.lit(True)).alias("fact_rows"), rows(F.col("is_null")).alias("null_keys"),
+        rows(~F.col("is_null") & (matches == 0)).alias("unmatched"), rows(matches == 1).alias("matched_once"),
+        rows(matches > 1).alias("matched_many"))
+
+
+def star_schema_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the rows of each gold fact find exactly one row in every dimension they refer to."""
+    gold = gold_from_raw(spark, source_dir)
+    parts = [reference_counts(gold[fact], column, gold[dimension])
+             .select(F.lit(fact).alias("fact_table"), F.lit(column).alias("column_name"),
+                     F.lit(dimension).alias("dim_table"), "*") for fact, column, dimension in REFERENCES]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def dim_country_one_row(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per country code: its latest name and latest known continent."""
     silver = silver_frame(spark, source_dir, PANEL).where(F.col("country_code").isNotNull())
@@ -123,3 +171,14 @@ SELECT DISTINCT year FROM (
   UNION ALL SELECT CAST({SNAPSHOT_YEAR} AS INTEGER)
   UNION ALL SELECT TRY_CAST(trunc(TRY_CAST(trim(year, ' \t\n\r') AS DOUBLE)) AS INTEGER) FROM silver_deaths
 ) t WHERE year IS NOT NULL"""
+
+_YEAR_AS_INT = "TRY_CAST(trunc(TRY_CAST(trim(CAST(year AS VARCHAR), ' \t\n\r') AS DOUBLE)) AS INTEGER)"
+STAR_SCHEMA_INTEGRITY_SQL = f"WITH {GOLD_CTES}\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{fact}' AS fact_table, '{column}' AS column_name, '{dimension}' AS dim_table,
+       CAST(count(*) AS BIGINT) AS fact_rows, CAST(count(*) FILTER ({column} IS NULL) AS BIGINT) AS null_keys,
+       CAST(count(*) FILTER ({column} IS NOT NULL AND n = 0) AS BIGINT) AS unmatched,
+       CAST(count(*) FILTER (n = 1) AS BIGINT) AS matched_once, CAST(count(*) FILTER (n > 1) AS BIGINT) AS matched_many
+FROM (SELECT f.{column}, coalesce(d.n, 0) AS n FROM {fact} f
+      LEFT JOIN (SELECT {column} AS k, count(*) AS n FROM {dimension} GROUP BY ALL) d
+      ON d.k = {_YEAR_AS_INT if column == "year" else column})"""
+    for fact, column, dimension in REFERENCES)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.clean import drop_duplicate_rows as drop_equal_rows
@@ -179,6 +179,44 @@ def stale_tables(spark: SparkSession, source_dir: str, days: int = 30,
                     F.floor(age_micros / F.lit(86_400_000_000)).cast("int").alias("age_days")))
 
 
+def released_files(commits: DataFrame) -> DataFrame:
+    """Each metadata location that a branch had in use for a table key, with the end of that use.
+
+    One row per PUT with a location: ``metadata_location`` and ``released_at``, the time of the
+    next PUT or DELETE of the key on the branch, or null while there is none. The next change is
+    sought within each UTC day first, then among the first changes of the days, so a key with a
+    great share of all operations is spread over as many tasks as it has days.
+    """
+    key = ["branch", "table_key", "day"]
+    events = (flatten_operations(unique_commits(commits.select("commit_id", "branch", "committed_at", "operations")),
+                                 fields=("op_type", "table_key", "metadata_location"))
+              .where(F.col("op_type").isin(*CHANGE_TYPES)).withColumn("day", utc_day("committed_at")))
+    in_day = Window.partitionBy(*key).orderBy("committed_at", "commit_id", "op_index")
+    events = events.withColumn("next_at", F.lead("committed_at").over(in_day))
+    days = (events.groupBy(*key).agg(F.min("committed_at").alias("first_at"))
+            .select(*key, F.lead("first_at").over(Window.partitionBy("branch", "table_key").orderBy("day")).alias("later_at")))
+    puts = events.where((F.col("op_type") == "PUT") & F.col("metadata_location").isNotNull())
+    same_day = [puts[c].eqNullSafe(days[c]) for c in key]
+    return puts.join(days, same_day, "left").select("metadata_location", F.coalesce("next_at", "later_at").alias("released_at"))
+
+
+def expired_metadata_files(spark: SparkSession, source_dir: str, days: int = 30,
+                           as_of: dt.datetime | None = None) -> DataFrame:
+    """Metadata files that no branch uses any more and that were replaced over ``days`` days ago.
+
+    A file may serve several branches and keys, also one after another; what counts is its last
+    release. ``as_of`` (a time-zone-aware datetime) defaults to the latest commit time.
+    """
+    commits = read_commits(spark, source_dir)
+    as_of_micros = (commits.agg(F.max(F.unix_micros("committed_at"))).first()[0] if as_of is None
+                    else int(as_of.timestamp() * 1_000_000))
+    files = released_files(commits).groupBy("metadata_location").agg(
+        F.count_if(F.col("released_at").isNull()).alias("uses"), F.max("released_at").alias("released_at"))
+    age = F.lit(as_of_micros) - F.unix_micros("released_at")
+    return (files.where((F.col("uses") == 0) & (age > F.lit(days * 86_400_000_000)))
+            .select("metadata_location", "released_at"))
+
+
 def branch_diff(spark: SparkSession, source_dir: str, left: str = "main",
                 right: str = "dev") -> DataFrame:
     """Table keys present on one branch only, or pointing at different content."""
@@ -269,6 +307,17 @@ SELECT branch, table_key, committed_at AS last_put,
 FROM current, as_of
 WHERE epoch_us(as_of.t) - epoch_us(committed_at) > CAST(30 AS BIGINT) * 86400 * 1000000"""
 
+EXPIRED_METADATA_FILES_SQL = f"""WITH {_UNIQUE_COMMITS}, {_OPS},
+uses AS (SELECT op_type, content.metadataLocation AS metadata_location,
+                lead(committed_at) OVER (PARTITION BY branch, table_key
+                                         ORDER BY committed_at, commit_id, op_index) AS released_at
+         FROM ops WHERE op_type IN ('PUT', 'DELETE'))
+SELECT metadata_location, max(released_at) AS released_at FROM uses
+WHERE op_type = 'PUT' AND metadata_location IS NOT NULL GROUP BY metadata_location
+HAVING count(*) = count(released_at)
+   AND max(epoch_us(released_at)) < (SELECT max(epoch_us(committed_at)) FROM catalog_commits)
+                                    - CAST(30 AS BIGINT) * 86400 * 1000000"""
+
 BRANCH_DIFF_SQL = f"""WITH {_CURRENT_CTE},
 l AS (SELECT * FROM current WHERE branch = 'main'), r AS (SELECT * FROM current WHERE branch = 'dev')
 SELECT coalesce(l.table_key, r.table_key) AS table_key,

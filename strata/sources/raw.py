@@ -64,11 +64,26 @@ COMMITS_SCHEMA = T.StructType([
     T.StructField("operations", T.ArrayType(OPERATION_TYPE)),
 ])
 
+AREAS_SCHEMA = T.StructType([
+    T.StructField("area_code", T.StringType()),
+    T.StructField("country_code", T.StringType()),
+])
+
+PUBLICATIONS_SCHEMA = T.StructType([
+    T.StructField("commit_id", T.LongType()),
+    T.StructField("branch", T.StringType()),
+    T.StructField("author_time", T.TimestampType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("fingerprint", T.StringType()),
+])
+
 RAW_SCHEMAS = {
     "consumption_panel": PANEL_SCHEMA,
     "happiness_snapshot": SNAPSHOT_SCHEMA,
     "specific_deaths": DEATHS_SCHEMA,
     "catalog_commits": COMMITS_SCHEMA,
+    "registration_areas": AREAS_SCHEMA,
+    "publish_log": PUBLICATIONS_SCHEMA,
 }
 
 

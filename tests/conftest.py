@@ -16,7 +16,8 @@ from pyspark import SparkConf
 from strata.session import build_session
 
 DATA_DIR = Path(os.environ["TEST_DATA_DIR"])
-RAW_TABLES = ("consumption_panel", "happiness_snapshot", "specific_deaths", "catalog_commits")
+RAW_TABLES = ("consumption_panel", "happiness_snapshot", "specific_deaths", "catalog_commits",
+              "registration_areas", "publish_log")
 
 
 @pytest.fixture(scope="session")

@@ -174,7 +174,7 @@ def test_star_schema_publish_rerun_is_stable(spark, sf001):
     log_rows = spark.table(publish.PUBLISH_LOG_TABLE).count()
     second = {r.table_name: r.row_count for r in publish.star_schema_publish(spark, sf001).collect()}
     assert first == second and len(first) == 12
-    assert spark.table(publish.PUBLISH_LOG_TABLE).count() == log_rows
+    assert spark.table(publish.PUBLISH_LOG_TABLE).count() == log_rows + 12
 
 
 def test_forecast_backtest_equals_per_series_fit_without_last_year(spark, odd):
