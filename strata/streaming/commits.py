@@ -9,7 +9,7 @@ from strata.plans.catalog import CHANGE_TYPES, STATE_COLUMNS, STATE_OP_FIELDS, f
 from strata.session import checkpoint_root, run_folder
 from strata.sources.raw import stream_raw
 from strata.sources.tables import read_table
-from strata.streaming.sinks import merging_writer
+from strata.streaming.sinks import KeyedTable, keep_table
 
 STATE_TABLE = "catalog_current_state"
 HOURLY_TABLE = "catalog_commits_per_branch_hour"
@@ -53,15 +53,11 @@ def current_state_updates(stream: DataFrame) -> DataFrame:
                        *[F.col(f"last.{c}").alias(c) for c in STATE_COLUMNS[2:]])
 
 
-def run_current_state(stream: DataFrame, checkpoint: str, table: str = STATE_TABLE,
-                      root: str | None = None, database: str | None = None) -> None:
+def run_current_state(stream: DataFrame, checkpoint: str, table: str = STATE_TABLE, database: str | None = None) -> None:
     """Upsert changed keys into ``table``; keys whose last change is a DELETE are removed."""
-    writer = merging_writer(table, ["branch", "table_key"], list(STATE_COLUMNS),
-                            deleted=lambda: F.col("op_type") == "DELETE", root=root, database=database)
-    query = (current_state_updates(stream).writeStream.outputMode("update")
-             .foreachBatch(writer).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    updates = current_state_updates(stream)
+    keep_table(updates, KeyedTable(table, updates.select(*STATE_COLUMNS).schema, ("branch", "table_key"), checkpoint, database),
+               deleted=lambda: F.col("op_type") == "DELETE")
 
 
 def hourly_counts(stream: DataFrame, lateness: str | None = None) -> DataFrame:
@@ -84,14 +80,9 @@ def hourly_counts(stream: DataFrame, lateness: str | None = None) -> DataFrame:
 
 
 def run_hourly_counts(stream: DataFrame, checkpoint: str, table: str = HOURLY_TABLE,
-                      root: str | None = None, database: str | None = None,
-                      lateness: str | None = None) -> None:
-    writer = merging_writer(table, ["branch", "window_start"],
-                            ["branch", "window_start", "window_end", "commits", "operations"],
-                            root=root, database=database)
-    query = (hourly_counts(stream, lateness).writeStream.outputMode("update").foreachBatch(writer)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+                      database: str | None = None, lateness: str | None = None) -> None:
+    updates = hourly_counts(stream, lateness)
+    keep_table(updates, KeyedTable(table, updates.schema, ("branch", "window_start"), checkpoint, database))
 
 
 # ---------------------------------------------------------------------------------------

@@ -9,13 +9,16 @@ from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from conftest import duck_rows, rows_of_spark
+from pyspark.sql import functions as F
 
 from strata.plans import catalog, medallion
 from strata.sources.raw import COMMITS_SCHEMA, DEATHS_SCHEMA, PANEL_SCHEMA
 from strata.sources.tables import read_table
 from strata.streaming import commits as streams
 from strata.streaming.silver import run_silver_stream
+from strata.streaming.sinks import KeyedTable, LostStateError
 
 
 def _write_chunks(table: pa.Table, folder: str, prefix: str, order: list[int], chunks: int) -> list[str]:
@@ -54,6 +57,39 @@ def test_current_state_survives_out_of_order_files_and_restart(spark, odd, scrat
     assert got == expected
 
 
+def test_a_new_session_goes_on_from_the_checkpoint(spark, odd, scratch_dir):
+    """Another session has a catalog that knows no table; dropping the views stands for that."""
+    table = pq.read_table(f"{odd}/catalog_commits.parquet")
+    source, size = os.path.join(scratch_dir, "commits"), -(-table.num_rows // 2)
+    os.makedirs(source)
+    for n in range(2):
+        pq.write_table(table.slice(n * size, size), os.path.join(source, f"part-{n}.parquet"))
+        streams.run_current_state(_stream(spark, source, COMMITS_SCHEMA, "part"), os.path.join(scratch_dir, "state"), table="state_n")
+        streams.run_hourly_counts(_stream(spark, source, COMMITS_SCHEMA, "part"), os.path.join(scratch_dir, "hours"), table="hours_n")
+        if not n:
+            for name in ("state_n", "hours_n"):
+                spark.sql(f"DROP VIEW {name}")
+                for turn in (0, 1):
+                    spark.sql(f"DROP TABLE IF EXISTS {name}_files_{turn}")
+    for name, sql in (("state_n", catalog.PUBLISH_LOG_CURRENT_SQL), ("hours_n", streams.COMMITS_PER_BRANCH_HOUR_SQL)):
+        assert rows_of_spark(read_table(spark, name)) == duck_rows(sql, odd)[1]
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, scratch_dir):
+    rows = spark.range(200).select(F.col("id").alias("k"), F.lit("old").alias("v"))
+    table = KeyedTable("bucketed", rows.schema, ("k",), scratch_dir, buckets=8)
+    assert len(table.merge(rows, 0)) == 8
+    one = spark.createDataFrame([(7, "new", False), (7_000, "gone", True)], "k long, v string, deleted boolean")
+    for _ in range(2):  # a batch that runs again after a stop changes nothing more
+        assert len(table.merge(one.where("k = 7"), 1)) == 1
+    table.merge(one.where("k = 7000"), 2, F.col("deleted"))
+    assert {r.k: r.v for r in read_table(spark, "bucketed").collect()} == {k: "new" if k == 7 else "old" for k in range(200)}
+    table.merge(rows.withColumn("deleted", F.lit(True)), 3, F.col("deleted"))
+    assert read_table(spark, "bucketed").count() == 0
+    with pytest.raises(LostStateError):
+        KeyedTable("bucketed", rows.schema, ("k",), f"{scratch_dir}/other").merge(rows, 4)
+
+
 def test_dedup_stream_appends_each_commit_once(spark, odd, scratch_dir):
     table = pq.read_table(f"{odd}/catalog_commits.parquet")
     source = os.path.join(scratch_dir, "commits")
