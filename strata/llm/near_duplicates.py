@@ -294,7 +294,7 @@ def keep_one_of_each(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     rows = _with_own_ids(docs)
     judged = near_duplicates(rows.select(F.col("node").alias("doc_id"), F.col("doc.text").alias("text")), words_per_shingle, percent)
     judged = stored(judged.where("doc_id is not null and n_shingles > 0"), "judged")
-    gone = judged.where(~F.col("kept")).select(F.col("doc_id").alias("node")).distinct()
+    gone = stored(judged.where(~F.col("kept")).select(F.col("doc_id").alias("node")).distinct(), "duplicates")
     left = rows.join(gone, "node", "left_anti")
     repeated = stored(judged.where("kept").groupBy(F.col("doc_id").alias("again")).agg(F.count(F.lit(1)).alias("n"))
                       .where("n > 1").select("again"), "repeated_rows")
