@@ -7,14 +7,14 @@ from collections.abc import Callable
 
 # Modules whose public functions of (spark, source_dir) are jobs.
 JOB_MODULES = ("strata.plans.medallion", "strata.plans.primitives", "strata.plans.panel",
-               "strata.plans.deaths", "strata.plans.names", "strata.plans.audits",
+               "strata.plans.deaths", "strata.plans.effects", "strata.plans.names", "strata.plans.audits",
                "strata.plans.catalog", "strata.plans.publish", "strata.plans.models",
                "strata.streaming.commits", "strata.streaming.silver")
 
 
 def available_jobs() -> dict[str, Callable]:
-    """Every job by name: public functions of ``(spark, source_dir)`` whose other parameters
-    all have defaults."""
+    """Every job by name: public functions of ``(spark, source_dir)`` that return a DataFrame and
+    whose other parameters all have defaults."""
     import inspect
     jobs: dict[str, Callable] = {}
     for module_name in JOB_MODULES:
@@ -22,8 +22,9 @@ def available_jobs() -> dict[str, Callable]:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module_name:
                 continue
-            params = list(inspect.signature(fn).parameters.values())
-            if ([p.name for p in params[:2]] == ["spark", "source_dir"]
+            signature = inspect.signature(fn)
+            params = list(signature.parameters.values())
+            if (signature.return_annotation == "DataFrame" and [p.name for p in params[:2]] == ["spark", "source_dir"]
                     and all(p.default is not inspect.Parameter.empty for p in params[2:])):
                 jobs[name] = fn
     return jobs
