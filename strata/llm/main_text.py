@@ -39,11 +39,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 WHOLE = frozenset("article main".split())
 UNMARKED = WHOLE | {"html", "body"}
 NOT_TEXT = frozenset("nav footer aside menu dialog button object audio video canvas".split())
-#: Words in a class, id or role that mark what surrounds the text.
+#: Words that mark what surrounds the text, if a class, id or role ends with one of them.
 SURROUNDINGS = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies discussion footer header hidden masthead menu nav navbar navigation newsletter
     notice popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar
     widget""".split())
+#: A name may also start with such a word if it ends with one of these, as in ``comment-list``.
+GROUPINGS = frozenset("area bar block box buttons container form group inner item items links list panel section wrap wrapper".split())
+#: Words that stand for the article itself, as in ``entry-header``, which holds its headline.
+OWN = frozenset("article entry post story".split())
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -54,6 +58,20 @@ _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 _LETTERS = re.compile(r"[a-z]+")
 
 
+def surroundings_in(names: str, in_article: bool) -> bool:
+    """Whether one of some class names, ids or roles in lower case marks what surrounds the text.
+
+    The headers of an article and a section of discussion within it are its text.
+    """
+    for name in names.split():
+        parts = [part for part in _LETTERS.findall(name) if len(part) > 1]
+        word = parts[0] if len(parts) > 1 and parts[-1] in GROUPINGS else parts[-1] if parts else ""
+        own = word == "header" and (in_article or not OWN.isdisjoint(parts)) or word == "discussion" and in_article
+        if word in SURROUNDINGS and not own:
+            return True
+    return False
+
+
 class Block(NamedTuple):
     """A block of text, its container's path, and those of the marked elements around it."""
 
@@ -95,16 +113,18 @@ def blocks(html: str) -> list[Block]:
                     del stack[depth:]
                     break
             continue
-        if name not in INLINE and stack[-1][0] in ("p", "li"):  # these end where the next block starts
+        # A paragraph ends where the next block starts, a list item where the next one does.
+        if name not in INLINE and stack[-1][0] == "p" or name == stack[-1][0] == "li":
             stack.pop()
+        if name in ("ul", "ol") and stack[-1][0] == "li":  # items of an inner list don't end the outer one's
+            stack.append((name, *stack[-1][1:]))
+            continue
         if name in VOID or tag[4].endswith("/") and name not in CONTAINERS:
             continue
         attributes = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _NAMES.finditer(tag[4])} if tag[4] else {}
         in_article = any(s[0] in WHOLE for s in stack)
-        words = {word for value in attributes.values() for word in _LETTERS.findall(value)} & SURROUNDINGS
-        if in_article:
-            words.discard("header")  # there it holds the headline
-        marked = name == "form" or bool(words) and name not in UNMARKED
+        # Inline elements are parts of sentences, whatever they are called.
+        marked = name == "form" or name not in UNMARKED | INLINE and surroundings_in(" ".join(attributes.values()), in_article)
         left_out = name in NOT_TEXT or name == "header" and not in_article
         if name in CONTAINERS or left_out or marked:
             end_block()

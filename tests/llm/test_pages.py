@@ -55,6 +55,20 @@ def test_headline_and_lead_outside_of_the_longest_container_stay(spark):
     assert texts_of(spark, page.format(text), page.format(text), page.format("Short text")) == [text.strip()] * 2 + ["Short text"]
 
 
+def test_names_that_only_resemble_surroundings(spark):
+    text = "A long text of the page. " * 40
+    for part, expected_part in (
+            ("<p>Read <a class='related-link'>the report</a> now.", "Read the report now."),
+            ("<section id=discussion><p>We found it.</section>", "We found it."), ("<p class=comment-free>Free", "Free"),
+            ("<ul><li class=share><div>Tweet this</div></li><li>Item</ul>", "Item"),
+            ("<ul><li class=share><ul><li>Tweet<li>Mail</ul><li>Item</ul>", "Item"),
+            ("<div class=comment-list><p>Nice!</div><div class='site-footer x2'>Us</div><div class=ad-300x250>Buy</div><p>End", "End")):
+        page = f"<body><article><p>{text}</p>{part}</article>"
+        assert texts_of(spark, page) == [f"{text.strip()}\n\n{expected_part}"], part
+    page = f"<body><div class=entry-header><h1>Title</h1></div><p>{text}</p>"
+    assert texts_of(spark, page) == [f"Title\n\n{text.strip()}"]
+
+
 def expected(url):
     host = path = ""
     if url and "://" in url:
