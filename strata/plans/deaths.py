@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from strata.functions.casts import lenient_int
 from strata.operators.rank import top_k_per_group
-from strata.plans.medallion import SILVER_DEATHS_CTE, silver_frame
+from strata.plans.medallion import SILVER_DEATHS_CTE
 from strata.plans.specs import BANDS, DEATHS
+from strata.plans.stored import stored_silver
 from strata.session import checkpoint_root
 from strata.sources.raw import read_raw
 
@@ -45,14 +46,14 @@ def distinct_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def deaths_by_cause_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deaths and rows per year, sex and cause, summed over areas and codes."""
-    rows = with_year_int(silver_frame(spark, source_dir, DEATHS))
+    rows = with_year_int(stored_silver(spark, source_dir, DEATHS))
     return (rows.groupBy(F.col("yr").alias("year"), "sex", "cause_of_death_description")
             .agg(_deaths_sum().alias("deaths"), F.count(F.lit(1)).alias("rows")))
 
 
 def deaths_by_area_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deaths and rows per registration area and year, all causes and sexes together."""
-    rows = with_year_int(silver_frame(spark, source_dir, DEATHS))
+    rows = with_year_int(stored_silver(spark, source_dir, DEATHS))
     return (rows.groupBy("area_code", F.col("yr").alias("year"))
             .agg(F.max("area_name").alias("area_name"), _deaths_sum().alias("deaths"),
                  F.count(F.lit(1)).alias("rows")))
@@ -64,7 +65,7 @@ def deaths_cause_share_by_area(spark: SparkSession, source_dir: str) -> DataFram
     Per (area, year, cause) sums and per (area, year) totals are two partial aggregations
     joined on (area, year); the share is null when the area's total is 0.
     """
-    rows = with_year_int(silver_frame(spark, source_dir, DEATHS))
+    rows = with_year_int(stored_silver(spark, source_dir, DEATHS))
     per_cause = rows.groupBy("area_code", F.col("yr").alias("year"), "cause_of_death_description").agg(
         _deaths_sum().alias("deaths"))
     per_area = per_cause.groupBy("area_code", "year").agg(F.sum("deaths").alias("area_deaths"))
@@ -83,7 +84,7 @@ def top_areas_by_deaths(spark: SparkSession, source_dir: str, k: int = 10) -> Da
 
 def deaths_yoy_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deaths per cause and year beside the previous year's deaths and the change."""
-    rows = with_year_int(silver_frame(spark, source_dir, DEATHS))
+    rows = with_year_int(stored_silver(spark, source_dir, DEATHS))
     yearly = rows.groupBy("cause_of_death_description", F.col("yr").alias("year")).agg(
         _deaths_sum().alias("deaths"))
     prev = yearly.select("cause_of_death_description", (F.col("year") + 1).alias("year"),
@@ -106,7 +107,7 @@ def build_long_bands(silver_deaths: DataFrame) -> DataFrame:
 
 def deaths_long_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty age-band columns of silver deaths as one row per band."""
-    return build_long_bands(silver_frame(spark, source_dir, DEATHS))
+    return build_long_bands(stored_silver(spark, source_dir, DEATHS))
 
 
 def deaths_age_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -115,7 +116,7 @@ def deaths_age_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     The twenty band sums are one wide aggregate per cause (partial on the map side); the
     long form is produced afterwards from that one row per cause.
     """
-    silver = silver_frame(spark, source_dir, DEATHS)
+    silver = stored_silver(spark, source_dir, DEATHS)
     sums = silver.groupBy("cause_of_death_description").agg(
         *[F.coalesce(F.sum(b), F.lit(0)).cast("bigint").alias(b) for b in BANDS])
     total = reduce(lambda a, b: a + b, [F.col(b) for b in BANDS])
@@ -127,7 +128,7 @@ def deaths_age_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def deaths_band_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows whose all-ages total is missing, disagrees with complete bands, or is exceeded."""
-    silver = silver_frame(spark, source_dir, DEATHS)
+    silver = stored_silver(spark, source_dir, DEATHS)
     band_sum = reduce(lambda a, b: a + b, [F.coalesce(F.col(b).cast("bigint"), F.lit(0)) for b in BANDS])
     any_null = reduce(lambda a, b: a | b, [F.col(b).isNull() for b in BANDS])
     status = (F.when(F.col("all_ages").isNull(), "missing_total")
@@ -140,7 +141,7 @@ def deaths_band_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sex_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys whose Persons total differs from Males plus Females, or where a side is missing."""
-    rows = with_year_int(silver_frame(spark, source_dir, DEATHS)).where(F.col("sex").isin(*SEXES))
+    rows = with_year_int(stored_silver(spark, source_dir, DEATHS)).where(F.col("sex").isin(*SEXES))
 
     def total(sex: str):
         has = F.max(F.col("sex") == sex)
@@ -158,7 +159,7 @@ def sex_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def yearly_deaths_by_cause_sex(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deaths per (cause, sex, year): all_ages summed over areas and codes, nulls ignored."""
-    rows = with_year_int(silver_frame(spark, source_dir, DEATHS))
+    rows = with_year_int(stored_silver(spark, source_dir, DEATHS))
     return rows.groupBy("cause_of_death_description", "sex", F.col("yr").alias("year")).agg(
         _deaths_sum().alias("deaths"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from strata.plans.deaths import with_year_int
 from strata.plans.medallion import SILVER_DEATHS_CTE, SILVER_PANEL_CTE, silver_frame
 from strata.plans.specs import DEATHS, PANEL
+from strata.plans.stored import stored_silver
 from strata.sources.raw import read_raw
 
 BOTH_SEXES = "Persons"
@@ -39,7 +40,7 @@ def country_deaths(silver_deaths: DataFrame, areas: DataFrame) -> DataFrame:
 
 def deaths_vs_consumption(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each country's yearly deaths, as a number and per 100,000 people, beside its consumption."""
-    deaths = country_deaths(silver_frame(spark, source_dir, DEATHS), read_raw(spark, source_dir, "registration_areas"))
+    deaths = country_deaths(stored_silver(spark, source_dir, DEATHS), read_raw(spark, source_dir, "registration_areas"))
     panel = yearly_consumption(silver_frame(spark, source_dir, PANEL))
     rate = F.when(F.col("population") != 0, F.col("deaths") * F.lit(100_000.0) / F.col("population"))
     return deaths.join(panel, ["country_code", "year"], "left").select(

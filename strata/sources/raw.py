@@ -95,11 +95,10 @@ def raw_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Read one landed table from ``source_dir``, its declared columns first.
+def landed_schema(spark: SparkSession, source_dir: str, table: str) -> T.StructType:
+    """Schema of a landed table: its declared columns, then the others with the types they have in the files.
 
-    Columns that the schema does not declare follow with the types they have in the file. A
-    declared column that the file lacks is an error, as it would read as nulls otherwise.
+    A declared column that the files lack is an error, as it would read as nulls otherwise.
     """
     path, declared = raw_path(source_dir, table), RAW_SCHEMAS[table]
     found = {field.name.lower(): field for field in spark.read.parquet(path).schema}
@@ -107,14 +106,21 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     missing = [name for name in declared.names if name.lower() not in found]
     if missing:
         raise MissingColumnError(f"{path} lacks {', '.join(missing)}")
-    more = [field for name, field in found.items() if name not in known]
-    return spark.read.schema(T.StructType([*declared.fields, *more])).parquet(path)
+    return T.StructType([*declared.fields, *[field for name, field in found.items() if name not in known]])
+
+
+def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Read one landed table from ``source_dir``, with all columns of :func:`landed_schema`."""
+    return spark.read.schema(landed_schema(spark, source_dir, table)).parquet(raw_path(source_dir, table))
 
 
 def stream_raw(spark: SparkSession, source_dir: str, table: str,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one landed table, a file or a folder of part files, as a stream in arrival order."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+               max_files_per_trigger: int | None = None, schema: T.StructType | None = None) -> DataFrame:
+    """Read one landed table, a file or a folder of part files, as a stream in arrival order.
+
+    It has the declared columns, or those of ``schema``.
+    """
+    reader = spark.readStream.schema(schema or RAW_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     # A stream takes a folder or a pattern, but no single file; the brackets make a pattern

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.clean import not_null_condition, rejected_rows, rename_columns
+from strata.operators.clean import not_null_condition, rejected_rows, rename_columns, sanitize_columns
 from strata.plans.specs import DEATHS, PANEL, DatasetSpec
 from strata.session import run_folder
-from strata.sources.raw import stream_raw
+from strata.sources.raw import landed_schema, stream_raw
 
 
 def run_silver_stream(stream: DataFrame, spec: DatasetSpec, output_path: str,
@@ -37,10 +37,11 @@ def run_silver_stream(stream: DataFrame, spec: DatasetSpec, output_path: str,
 
 def _silver_job(spark: SparkSession, source_dir: str, spec: DatasetSpec, name: str) -> DataFrame:
     run = run_folder(spark, name)
-    stream = stream_raw(spark, source_dir, spec.raw_table)
+    schema = landed_schema(spark, source_dir, spec.raw_table)
+    stream = sanitize_columns(stream_raw(spark, source_dir, spec.raw_table, schema=schema))
     run_silver_stream(stream, spec, f"{run}/silver", f"{run}/quarantine", f"{run}/checkpoint")
     columns = rename_columns(spark.createDataFrame([], stream.schema), spec.renames).columns
-    return spark.read.parquet(f"{run}/silver").select(*[F.col(c) for c in columns])
+    return spark.read.parquet(f"{run}/silver").select(*[F.col(f"`{c}`") for c in columns])
 
 
 def streaming_silver_panel(spark: SparkSession, source_dir: str) -> DataFrame:
