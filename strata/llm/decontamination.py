@@ -63,42 +63,40 @@ def tiles(item_at: np.ndarray, text_at: np.ndarray, run: int, least: int) -> lis
 
 
 class _Items:
-    """Seeds of some benchmark items, sorted for lookup. Items shorter than a seed are one seed."""
+    """Seeds of some benchmark items, sorted for lookup: all runs of ``match_words`` words."""
 
     def __init__(self, ids: list, words: Words, match_words: int):
-        self.ids, self.sizes = ids, np.diff(words.bounds)
-        self.seeds = {}
-        for run in sorted({min(match_words, int(n)) for n in self.sizes if n}):
-            runs = sequences(words, run)
-            items = np.repeat(np.arange(len(ids)), np.diff(runs.bounds))
-            at = np.arange(len(items)) - runs.bounds[items]
-            own = np.minimum(self.sizes[items], match_words) == run
-            order = np.argsort(runs.hashes[own], kind="stable")
-            self.seeds[run] = runs.hashes[own][order], items[own][order], at[own][order]
+        self.ids, self.sizes, self.run = ids, np.diff(words.bounds), match_words
+        runs = sequences(words, match_words)
+        items = np.repeat(np.arange(len(ids)), np.diff(runs.bounds))
+        order = np.argsort(runs.hashes, kind="stable")
+        self.hashes, self.items = runs.hashes[order], items[order]
+        self.places = (np.arange(len(items)) - runs.bounds[items])[order]
 
     def leaks(self, words: Words, percent: int) -> Iterator[tuple[int, int, int, list]]:
         """``(text, item, covered words, tiles)`` of every item that a text covers well enough."""
-        for run, (hashes, items, places) in self.seeds.items():
-            runs = sequences(words, run)
-            starts = np.searchsorted(hashes, runs.hashes)
-            hit = np.flatnonzero(hashes[np.minimum(starts, len(hashes) - 1)] == runs.hashes)
-            starts, ends = starts[hit], np.searchsorted(hashes, runs.hashes[hit], "right")
-            counts = ends - starts
-            seeds = np.repeat(starts, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            at = np.repeat(hit, counts)
-            texts = np.searchsorted(runs.bounds, at, "right") - 1
-            order = np.lexsort((items[seeds], texts))
-            seeds, at, texts = seeds[order], at[order], texts[order]
-            pairs = np.flatnonzero(np.r_[True, (np.diff(texts) != 0) | (np.diff(items[seeds]) != 0)]) if len(at) else []
-            for start, end in zip(pairs, [*pairs[1:], len(at)]):
-                text, item = int(texts[start]), int(items[seeds[start]])
-                most = np.unique(places[seeds[start:end]])
-                if (most[-1] - most[0] + run) * 100 < self.sizes[item] * percent:
-                    continue
-                found = tiles(places[seeds[start:end]], at[start:end] - runs.bounds[text], run, run)
-                covered = sum(n for _, _, n in found)
-                if covered * 100 >= self.sizes[item] * percent:
-                    yield text, item, covered, found
+        runs = sequences(words, self.run)
+        if not len(self.hashes) or not len(runs.hashes):
+            return
+        starts = np.searchsorted(self.hashes, runs.hashes)
+        hit = np.flatnonzero(self.hashes[np.minimum(starts, len(self.hashes) - 1)] == runs.hashes)
+        starts, ends = starts[hit], np.searchsorted(self.hashes, runs.hashes[hit], "right")
+        counts = ends - starts
+        seeds = np.repeat(starts, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        at = np.repeat(hit, counts)
+        texts = np.searchsorted(runs.bounds, at, "right") - 1
+        order = np.lexsort((self.items[seeds], texts))
+        seeds, at, texts = seeds[order], at[order], texts[order]
+        pairs = np.flatnonzero(np.r_[True, (np.diff(texts) != 0) | (np.diff(self.items[seeds]) != 0)]) if len(at) else []
+        for start, end in zip(pairs, [*pairs[1:], len(at)]):
+            text, item = int(texts[start]), int(self.items[seeds[start]])
+            places = self.places[seeds[start:end]]
+            if (places.max() - places.min() + self.run) * 100 < self.sizes[item] * percent:
+                continue
+            found = tiles(places, at[start:end] - runs.bounds[text], self.run, self.run)
+            covered = sum(n for _, _, n in found)
+            if covered * 100 >= self.sizes[item] * percent:
+                yield text, item, covered, found
 
 
 def _blocks(benchmark: DataFrame, match_words: int) -> Iterator[_Items]:
@@ -117,8 +115,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, match_words: int = MATCH
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. Words are
     compared with A-Z in lower case; tiles have ``match_words`` words or more. Returns
     ``doc_id``, ``item_id``, ``item_words``, ``covered_words`` and ``tiles``. Null or blank
-    texts and items match nothing; an item shorter than a tile must occur whole. Repeated rows
-    give repeated results. Other columns are ignored.
+    texts and items match nothing, nor do items shorter than a tile: a few common words are no
+    sign of a leak. Repeated rows give repeated results. Other columns are ignored.
     """
     schema = ("doc_id long, item_id long, item_words long, covered_words long, "
               "tiles array<struct<item_start:int,text_start:int,words:int>>")

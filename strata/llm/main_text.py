@@ -49,11 +49,16 @@ GROUPINGS = frozenset("area bar block box buttons container form group inner ite
 #: Words that stand for the article itself, as in ``entry-header``, which holds its headline.
 OWN = frozenset("article entry post story".split())
 
-_TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(script|style|noscript|template|textarea|title|svg|iframe|select|math)\b.*?(?:</\1\s*>|\Z)
-      | <(/?)([a-z][a-z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
-      | <[!?/a-z][^>]*>""", re.S | re.I | re.X)
+_WHOLE_ELEMENT = r"""<!--.*?(?:-->|\Z)
+      | <(script|style|noscript|template|textarea|title|svg|iframe|select|math)\b.*?(?:</\1\s*>|\Z)"""
+#: A tag with an unclosed quote runs to the end of the page, where its last group is empty.
+_TAG = re.compile(_WHOLE_ELEMENT + r"""
+      | <(/?)([a-z][a-z0-9:-]*)((?:[^>"']++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)(>|\Z)
+      | <[!?/][^>]*(>|\Z)""", re.S | re.I | re.X)
+#: Reads the rest of a page with an unclosed quote: there, no tag runs on over the next one.
+_SHORT_TAG = re.compile(_WHOLE_ELEMENT + r"""
+      | <(/?)([a-z][a-z0-9:-]*)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+)>
+      | <[!?/a-z][^<>]*>""", re.S | re.I | re.X)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _LETTERS = re.compile(r"[a-z]+")
 
@@ -72,6 +77,15 @@ def surroundings_in(names: str, in_article: bool) -> bool:
     return False
 
 
+def tags(html: str) -> Iterator[re.Match]:
+    """Comments, tags and whole elements without text of a page, in time that grows with its length."""
+    for tag in _TAG.finditer(html):
+        if tag[5] == "" or tag[6] == "":
+            yield from _SHORT_TAG.finditer(html, tag.start())
+            return
+        yield tag
+
+
 class Block(NamedTuple):
     """A block of text, its container's path, and those of the marked elements around it."""
 
@@ -95,7 +109,7 @@ def blocks(html: str) -> list[Block]:
                 found.append(Block(stack[-1][1], text, stack[-1][3]))
 
     at = 0
-    for tag in _TAG.finditer(html):
+    for tag in tags(html):
         if tag.start() > at:
             parts.append(html[at:tag.start()])
         at = tag.end()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.tables import read_table, stored
-from strata.llm.words import Words, as_long, lists_of, sequences, slices, words_of
+from strata.llm.words import Words, as_long, sequences, slices, words_of
 
 MINIMIZER_WORDS = 5
 
@@ -50,18 +50,23 @@ def minimizers(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _minimizers_of(docs: DataFrame, window: int) -> DataFrame:
-    """One row per place of a minimizer in a document."""
+    """One row per document and minimizer, with the number of its ``places`` there."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             least, place, bounds = minimizers(words_of(batch.column("text")), window)
             new = np.ones(len(place), dtype=bool)
             new[1:] = place[1:] != place[:-1]
-            rows = np.repeat(np.arange(batch.num_rows), np.diff(bounds))[new]
+            rows, least = np.repeat(np.arange(batch.num_rows), np.diff(bounds))[new], least[new]
+            order = np.lexsort((least, rows))
+            rows, least = rows[order], least[order]
+            new = np.ones(len(rows), dtype=bool)
+            new[1:] = (rows[1:] != rows[:-1]) | (least[1:] != least[:-1])
+            places = np.diff(np.append(np.flatnonzero(new), len(rows)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()).take(pa.array(rows)), as_long(least[new])],
-                names=["doc_id", "minimizer"])
+                [batch.column("doc_id").cast(pa.int64()).take(pa.array(rows[new])), as_long(least[new]),
+                 pa.array(places, pa.int32())], names=["doc_id", "minimizer", "places"])
 
-    return docs.mapInArrow(find, "doc_id long, minimizer long")
+    return docs.mapInArrow(find, "doc_id long, minimizer long, places int")
 
 
 def _shared_edges(marked: DataFrame, window: int) -> DataFrame:
@@ -146,8 +151,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = stored(_minimizers_of(docs.where("doc_id is not null"), window), "minimizers")
-    repeated = (found.groupBy("minimizer").agg(F.count(F.lit(1)).alias("places"))
-                .where("places > 1").select("minimizer"))
+    repeated = found.groupBy("minimizer").agg(F.sum("places").alias("places")).where("places > 1").select("minimizer")
     shared = stored(found.join(repeated, "minimizer").groupBy("doc_id")
                     .agg(F.collect_set("minimizer").alias("shared")), "shared_minimizers")
     marked = docs.join(shared, "doc_id", "left")

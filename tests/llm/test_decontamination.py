@@ -16,7 +16,7 @@ def benchmark(spark, items=ITEMS):
 def test_finds_whole_and_reordered_items_only(spark):
     rows = leaked_items(documents(spark, TEXTS), benchmark(spark)).collect()
     assert {(r.doc_id, r.item_id, r.covered_words) for r in rows} == {
-        (1, 1, 12), (2, 1, 12), (None, 1, 12), (7, 4, 2), (8, 5, 30)}
+        (1, 1, 12), (2, 1, 12), (None, 1, 12), (8, 5, 30)}
     assert [tuple(t) for t in next(r for r in rows if r.doc_id == 2).tiles] == [(0, 7, 6), (6, 0, 6)]
 
 
@@ -25,7 +25,7 @@ def test_blocks_of_the_benchmark_give_the_same(spark, monkeypatch):
     docs = documents(spark, TEXTS)
     clean = without_leaks(docs, benchmark(spark))
     assert clean.columns == docs.columns
-    assert sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6, 9]
+    assert sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6, 7, 9]
 
 
 def test_empty_tables(spark):

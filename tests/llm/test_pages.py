@@ -1,6 +1,7 @@
 import re
+import time
 
-from strata.llm.main_text import extract_main_text
+from strata.llm.main_text import blocks, extract_main_text
 from strata.llm.url_rules import RULES, judge_urls
 
 SCHEMA = "page_id long, url string, html string, host string, path string, key string, part int, verdict string"
@@ -69,6 +70,15 @@ def test_names_that_only_resemble_surroundings(spark):
     assert texts_of(spark, page) == [f"Title\n\n{text.strip()}"]
 
 
+def test_unclosed_quotes_cost_no_text_and_little_time():
+    page = "<p>one</p><p title=\"x>two</p><p class='a>b'>three</p><p>four <y"
+    assert [block.text for block in blocks(page)] == ["one", "two", "three", "four <y"]
+    start = time.process_time()
+    for part in ("<a title='x>now ", "<a '", '<a "', "<a ", "<!x ", "</", "<a \"'"):
+        blocks(part * (1_000_001 // len(part) | 1))
+    assert time.process_time() - start < 20  # seconds for 7 MB; rereading the rest at each tag takes hours
+
+
 def expected(url):
     host = path = ""
     if url and "://" in url:
