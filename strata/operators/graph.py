@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from strata.session import checkpoint_root
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str,
-                         max_iterations: int = 200) -> tuple[DataFrame, DataFrame]:
+def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
     """Label every node of a bipartite graph with the least ``right`` value of its component.
 
     ``edges`` holds one row per (left, right) link. Labels start as each right node's own
     value and spread by minimum over two hops per round (right -> left -> right); each
     round also follows a label to the label of that label (pointer jumping), so long
-    chains settle in about a logarithmic number of rounds. Every round is a pair of
+    chains settle in about a logarithmic number of rounds. Labels only fall, so it always ends. Every round is a pair of
     joins and partial aggregations; the label table is checkpointed each round to keep
     the plan short. Returns ``(left_labels, right_labels)`` with columns
     ``(node, label)``.
@@ -29,7 +28,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
         return (links.join(right_labels.withColumnRenamed("node", "r"), "r")
                 .groupBy(F.col("l").alias("node")).agg(F.min("label").alias("label")))
 
-    for _ in range(max_iterations):
+    while True:
         lefts = left_labels_of(labels)
         hop = (links.join(lefts.withColumnRenamed("node", "l"), "l")
                .groupBy(F.col("r").alias("node")).agg(F.min("label").alias("label")))
@@ -42,7 +41,4 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_iterations} rounds")
-    return left_labels_of(labels), labels
+            return left_labels_of(labels), labels
