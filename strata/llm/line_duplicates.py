@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import as_rows, columns_of, read_table, stored
+from strata.llm.tables import as_rows, columns_of, read_table, stored, stored_alone
 from strata.llm.text_columns import lines, lower_ascii, stripped
 
 MIN_DOCUMENTS = 10
@@ -53,7 +53,7 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, kee
     text count as one document. Adds ``n_lines`` and ``n_dropped``; a column of such a name
     that was there is replaced.
     """
-    bitmaps = stored(kept_line_bitmaps(docs, min_documents, keep_first), "line_bitmaps")
+    bitmaps = stored_alone(lambda: kept_line_bitmaps(docs, min_documents, keep_first), "line_bitmaps")
     text = F.coalesce("doc.text", F.lit(""))
     same = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64(text) == F.col("text_key"))
 

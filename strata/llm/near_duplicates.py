@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.tables import as_rows, columns_of, read_table, stored
+from strata.llm.tables import as_rows, columns_of, read_table, stored, stored_alone
 from strata.llm.words import Words, as_long, lists_of, mixed, sequences, slices, words_of
 
 BANDS = 44
@@ -292,8 +292,9 @@ def keep_one_of_each(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     and one of them stays; rows without ``doc_id`` or without words all stay.
     """
     rows = _with_own_ids(docs)
-    judged = near_duplicates(rows.select(F.col("node").alias("doc_id"), F.col("doc.text").alias("text")), words_per_shingle, percent)
-    judged = stored(judged.where("doc_id is not null and n_shingles > 0"), "judged")
+    texts = rows.select(F.col("node").alias("doc_id"), F.col("doc.text").alias("text"))
+    judged = stored_alone(lambda: near_duplicates(texts, words_per_shingle, percent)
+                          .where("doc_id is not null and n_shingles > 0"), "judged")
     gone = stored(judged.where(~F.col("kept")).select(F.col("doc_id").alias("node")).distinct(), "duplicates")
     left = rows.join(gone, "node", "left_anti")
     repeated = stored(judged.where("kept").groupBy(F.col("doc_id").alias("again")).agg(F.count(F.lit(1)).alias("n"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import as_rows, columns_of, read_table, stored
+from strata.llm.tables import as_rows, columns_of, read_table, stored, stored_alone
 from strata.llm.text_columns import lines, stripped, words
 
 MIN_WORDS = 50
@@ -108,8 +108,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """``docs``, with all its columns, less the documents that :func:`judge_quality` rejects."""
-    rejected = judge_quality(docs).where(~F.col("kept"))
-    rejected = stored(rejected.select("doc_id", "text_key").distinct(), "rejected")
+    rejected = stored_alone(
+        lambda: judge_quality(docs).where(~F.col("kept")).select("doc_id", "text_key").distinct(), "rejected")
     same = (F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))
             & (F.xxhash64(F.coalesce("doc.text", F.lit(""))) == F.col("text_key")))
     return as_rows(docs).join(rejected, same, "left_anti").select(columns_of(docs))
