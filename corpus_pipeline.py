@@ -7,11 +7,13 @@ Parquet and read again as the next stage's ``docs``. All but the last keep the c
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import decontamination, line_duplicates, near_duplicates, packing, quality
-from strata.llm.tables import read_table, stored
+from strata.llm.tables import read_table, stored_alone
 from strata.llm.text_columns import words
 
 
@@ -60,5 +62,5 @@ def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``source_dir``."""
     docs = read_table(spark, source_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, source_dir), name.replace(" ", "_"))
+        docs = stored_alone(partial(stage, spark, docs, source_dir), name.replace(" ", "_"))
     return docs
