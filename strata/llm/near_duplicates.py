@@ -250,7 +250,9 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     crowded = (buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
                .where("low < high").select("bucket"))
     members = stored(buckets.join(crowded, "bucket"), "buckets")
-    sets = stored(_sets_of(docs, members.select("node").distinct(), words_per_shingle), "shingle_sets")
+    # Stored first, so that Spark knows the size of this list, and a short one needs no shuffle of texts.
+    wanted = stored(members.select("node").distinct(), "bucket_nodes")
+    sets = stored(_sets_of(docs, wanted, words_per_shingle), "shingle_sets")
 
     links, groups = None, None
     for turn in range(LEADER_PASSES + 1):
