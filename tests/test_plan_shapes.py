@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from strata.plans import catalog, deaths, medallion, panel
-from strata.plans.specs import PANEL
+from strata.plans.specs import DEATHS, PANEL
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -58,6 +58,12 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, sf001):
     assert dedup.count("HashAggregate") >= 2
 
 
+def test_repeated_deaths_rows_are_found_after_one_shuffle(spark, sf001):
+    # Rows of one area and year meet in a task before any of them is held in memory.
+    plan = _plan(medallion.silver_frame(spark, sf001, DEATHS))
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
 def test_lookup_reduces_the_right_side_before_joining(spark, sf001):
     from strata.plans.specs import SNAPSHOT
     fact = medallion.build_fact_consumption(medallion.silver_frame(spark, sf001, PANEL),
