@@ -13,8 +13,8 @@ def lenient_int(col: Column | str) -> Column:
     number, or whose value lies outside the int range, gives null. Decimal (not double)
     is the intermediate type so that large values do not round before the range check.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    text = F.regexp_replace(c.cast("string"), r"^\s+|\s+$", "")
+    c = (F.col(col) if isinstance(col, str) else col).cast("string")
+    text = F.regexp_replace(c, r"^\s+|\s+$", "")
     # Casts also take forms such as 2018d, and round what doesn't fit.
     text = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text)
     as_decimal = F.regexp_replace(text, r"^([^eE.]*\.[0-9]{10})[0-9]+$", "$1").try_cast("decimal(38,10)")
@@ -22,4 +22,5 @@ def lenient_int(col: Column | str) -> Column:
     as_double = text.try_cast("double")
     value = F.coalesce(as_decimal, as_double.try_cast("decimal(38,10)"))
     truncated = F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value))
-    return truncated.try_cast("int")
+    # Plain digits, as most cells have, need none of the above.
+    return F.when(c.rlike("^[0-9]{1,9}$"), c.try_cast("int")).otherwise(truncated.try_cast("int"))

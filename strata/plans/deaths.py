@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.casts import lenient_int
@@ -87,9 +87,10 @@ def deaths_yoy_change(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = with_year_int(stored_silver(spark, source_dir, DEATHS))
     yearly = rows.groupBy("cause_of_death_description", F.col("yr").alias("year")).agg(
         _deaths_sum().alias("deaths"))
-    prev = yearly.select("cause_of_death_description", (F.col("year") + 1).alias("year"),
-                         F.col("deaths").alias("prev_deaths"))
-    return (yearly.join(prev, ["cause_of_death_description", "year"], "left")
+    # One row per year of a cause: the row before is last year's, or that year is absent.
+    by_year = Window.partitionBy("cause_of_death_description").orderBy("year")
+    prev = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("deaths").over(by_year))
+    return (yearly.withColumn("prev_deaths", prev)
             .select("cause_of_death_description", "year", "deaths", "prev_deaths",
                     (F.col("deaths") - F.col("prev_deaths")).alias("change")))
 
