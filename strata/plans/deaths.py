@@ -62,15 +62,14 @@ def deaths_by_area_year(spark: SparkSession, source_dir: str) -> DataFrame:
 def deaths_cause_share_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each cause's deaths in a registration area and year, and its share of the area's deaths.
 
-    Per (area, year, cause) sums and per (area, year) totals are two partial aggregations
-    joined on (area, year); the share is null when the area's total is 0.
+    The totals are sums over the few causes of an area and year, so the sheet is read once; the
+    share is null when the area's total is 0.
     """
-    rows = with_year_int(stored_silver(spark, source_dir, DEATHS))
+    rows = with_year_int(stored_silver(spark, source_dir, DEATHS)).where("area_code is not null")
     per_cause = rows.groupBy("area_code", F.col("yr").alias("year"), "cause_of_death_description").agg(
         _deaths_sum().alias("deaths"))
-    per_area = per_cause.groupBy("area_code", "year").agg(F.sum("deaths").alias("area_deaths"))
-    joined = per_cause.join(per_area, ["area_code", "year"])
-    return joined.select("area_code", "year", "cause_of_death_description", "deaths", "area_deaths",
+    totals = per_cause.withColumn("area_deaths", F.sum("deaths").over(Window.partitionBy("area_code", "year")))
+    return totals.select("area_code", "year", "cause_of_death_description", "deaths", "area_deaths",
                          F.when(F.col("area_deaths") != 0, F.col("deaths") / F.col("area_deaths"))
                          .alias("share"))
 

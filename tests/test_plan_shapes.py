@@ -64,7 +64,7 @@ def test_repeated_deaths_rows_are_found_after_one_shuffle(spark, sf001):
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
 
 
-@pytest.mark.parametrize("job", [deaths.deaths_yoy_change], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("job", [deaths.deaths_yoy_change, deaths.deaths_cause_share_by_area], ids=lambda f: f.__name__)
 def test_deaths_are_read_once(spark, sf001, job):
     assert _plan(job(spark, sf001)).count("FileScan parquet") == 1
 
