@@ -51,8 +51,6 @@ MARKED_SHARE = 0.2
 CONTEXT_CHARS = 24
 CUES = r"(?i)tel|phone|call|fax|mobile|mail|contact|card|visa|account"
 
-#: At most so many candidates, spread over the corpus by hash, train and calibrate the trees.
-TRAINING_ROWS = 20_000
 MIN_EXAMPLES = 50
 PRECISION = 0.95
 FEATURES = ("chars", "digits", "groups", "longest_group", "brackets", "dots", "letters", "cue", "after_letter")
@@ -147,18 +145,19 @@ def _with_features(scanned: DataFrame) -> DataFrame:
 
 
 def _accepted(candidates: DataFrame) -> DataFrame | None:
-    """Candidates apart from all base spans that score above the calibrated threshold."""
-    order = F.xxhash64("row", "start", "kind")
-    sample = stored(candidates.withColumn("order", order).orderBy("order").limit(TRAINING_ROWS), "sample")
-    shapes = sample.where("shape is not null").groupBy("shape", "cue").agg(
+    """Candidates apart from all base spans that score above the calibrated threshold.
+
+    All candidates of the corpus count for what is common, for the trees and for the thresholds.
+    """
+    shapes = candidates.where("shape is not null").groupBy("shape", "cue").agg(
         (F.count(F.when(F.col("label") == 1, 1)) < MARKED_SHARE * F.count(F.lit(1))).alias("unlike"))
-    known = stored(sample.join(shapes, ["shape", "cue"], "left")
+    known = stored(candidates.join(shapes, ["shape", "cue"], "left")
                    .withColumn("label", F.coalesce("label", F.when(F.col("unlike"), 0.0))).where("label is not null"), "examples")
     counts = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     if min(counts.get(0.0, 0), counts.get(1.0, 0)) < MIN_EXAMPLES:
         return None  # too little to learn from: the base spans stand alone
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    held_out = F.pmod(F.col("order"), F.lit(4)) == 0
+    held_out = F.pmod(F.xxhash64("row", "start", "kind"), F.lit(4)) == 0
     model = GBTClassifier(labelCol="label", maxIter=10, maxDepth=4, seed=7).fit(assembler.transform(known.where(~held_out)))
 
     def scored(rows: DataFrame) -> DataFrame:

@@ -67,3 +67,14 @@ def test_finds_common_unmarked_numbers_and_disguised_addresses(spark):
     assert sum(more[i] for i in range(0, 300, 2)) >= 140
     assert sum(more[2000 + i] for i in range(0, 300, 10)) >= 27
     assert sum(more[1000 + i] + more[3000 + i] for i in range(300)) <= 6
+
+
+def test_rare_examples_in_a_large_corpus_count(spark):
+    """60 marked phone numbers among 40,000 prices are enough to learn from; all are made up for the test."""
+    draw = random.Random(7)
+    phones = [f"{draw.randint(10, 99)} ({draw.randint(100, 999)}) 555-{draw.randint(1000, 9999)}" for _ in range(70)]
+    texts = [(i, f"call {'+' * (i < 60)}{phone} now") for i, phone in enumerate(phones)]
+    texts += [(1000 + i, " paid, ".join(str(draw.randint(10**10, 10**11 - 1)) for _ in range(100))) for i in range(400)]
+    more = {r.doc_id: len(r.spans) - len(r.base) for r in find_personal_data(documents(spark, texts)).collect()}
+    assert sum(more[i] for i in range(60, 70)) >= 9
+    assert sum(more[1000 + i] for i in range(400)) == 0
