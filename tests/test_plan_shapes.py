@@ -4,7 +4,10 @@ where Spark has no built-in (Unicode normal forms, workbook decoding)."""
 from __future__ import annotations
 
 import pytest
+from conftest import rows_of_spark
+from pyspark.sql.classic.dataframe import DataFrame
 
+from strata.operators import gather
 from strata.plans import catalog, deaths, medallion, panel
 from strata.plans.specs import DEATHS, PANEL
 
@@ -64,6 +67,17 @@ def test_repeated_deaths_rows_are_found_after_one_shuffle(spark, sf001):
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
 
 
+@pytest.mark.parametrize("rows", [medallion.silver_deaths],
+                         ids=lambda f: f.__name__)
+def test_larger_tables_get_more_tasks_instead_of_larger_ones(spark, sf001, monkeypatch, rows):
+    expected, sizes = rows_of_spark(rows(spark, sf001)), []
+    monkeypatch.setattr(gather, "ROWS_PER_TASK", 100)
+    repartition = DataFrame.repartition
+    monkeypatch.setattr(DataFrame, "repartition", lambda df, *to: sizes.append((df.count(), to[0])) or repartition(df, *to))
+    assert rows_of_spark(rows(spark, sf001)) == expected
+    assert sizes and all(count <= 100 * tasks for count, tasks in sizes)
+
+
 @pytest.mark.parametrize("job", [deaths.deaths_yoy_change, deaths.deaths_cause_share_by_area], ids=lambda f: f.__name__)
 def test_deaths_are_read_once(spark, sf001, job):
     assert _plan(job(spark, sf001)).count("FileScan parquet") == 1
