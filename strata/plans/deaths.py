@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.casts import lenient_int
+from strata.operators.gather import gather
 from strata.operators.rank import top_k_per_group
 from strata.plans.medallion import SILVER_DEATHS_CTE
 from strata.plans.specs import BANDS, DEATHS
@@ -65,8 +66,11 @@ def deaths_cause_share_by_area(spark: SparkSession, source_dir: str) -> DataFram
     The totals are sums over the few causes of an area and year, so the sheet is read once; the
     share is null when the area's total is 0.
     """
-    rows = with_year_int(stored_silver(spark, source_dir, DEATHS)).where("area_code is not null")
-    per_cause = rows.groupBy("area_code", F.col("yr").alias("year"), "cause_of_death_description").agg(
+    silver = stored_silver(spark, source_dir, DEATHS)
+    rows = with_year_int(silver).where("area_code is not null").select(
+        "area_code", "yr", "cause_of_death_description", "all_ages")
+    rows = gather(rows.withColumnRenamed("yr", "year"), ["area_code", "year"], silver.count())
+    per_cause = rows.groupBy("area_code", "year", "cause_of_death_description").agg(
         _deaths_sum().alias("deaths"))
     totals = per_cause.withColumn("area_deaths", F.sum("deaths").over(Window.partitionBy("area_code", "year")))
     return totals.select("area_code", "year", "cause_of_death_description", "deaths", "area_deaths",
@@ -140,20 +144,25 @@ def deaths_band_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sex_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keys whose Persons total differs from Males plus Females, or where a side is missing."""
-    rows = with_year_int(stored_silver(spark, source_dir, DEATHS)).where(F.col("sex").isin(*SEXES))
+    """Keys whose Persons total differs from Males plus Females, or where a side is missing.
+
+    There are about a third as many keys as rows, so adding up before the shuffle would save little
+    and need much memory.
+    """
+    silver = stored_silver(spark, source_dir, DEATHS)
+    rows = with_year_int(silver).where(F.col("sex").isin(*SEXES)).select("yr", "area_code", "icd_10_code", "sex", "all_ages")
+    rows = gather(rows, ["yr", "area_code"], silver.count())
 
     def total(sex: str):
         has = F.max(F.col("sex") == sex)
         value = F.coalesce(F.sum(F.when(F.col("sex") == sex, F.col("all_ages"))), F.lit(0))
         return F.when(has, value).cast("bigint").alias(sex.lower())
 
-    per_key = rows.groupBy(F.col("yr").alias("year"), "area_code", "icd_10_code").agg(
-        *[total(s) for s in SEXES])
+    per_key = rows.groupBy("yr", "area_code", "icd_10_code").agg(*[total(s) for s in SEXES])
     m, f, p = F.col("males"), F.col("females"), F.col("persons")
     relevant = p.isNotNull() | (m.isNotNull() & f.isNotNull())
     wrong = p.isNull() | m.isNull() | f.isNull() | (p != m + f)
-    return per_key.where(relevant & wrong).select("year", "area_code", "icd_10_code",
+    return per_key.where(relevant & wrong).select(F.col("yr").alias("year"), "area_code", "icd_10_code",
                                                   "males", "females", "persons")
 
 

@@ -67,7 +67,7 @@ def test_repeated_deaths_rows_are_found_after_one_shuffle(spark, sf001):
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
 
 
-@pytest.mark.parametrize("rows", [medallion.silver_deaths],
+@pytest.mark.parametrize("rows", [medallion.silver_deaths, deaths.sex_total_check, deaths.deaths_cause_share_by_area],
                          ids=lambda f: f.__name__)
 def test_larger_tables_get_more_tasks_instead_of_larger_ones(spark, sf001, monkeypatch, rows):
     expected, sizes = rows_of_spark(rows(spark, sf001)), []
