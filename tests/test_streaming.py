@@ -165,6 +165,22 @@ def test_streaming_silver_restart_neither_loses_nor_repeats(spark, odd, scratch_
     assert got == expected
 
 
+def test_streaming_silver_keeps_no_state_beside_its_table(spark, scratch_dir):
+    """Without its checkpoint the stream reads everything again, and still adds only what the table lacks."""
+    source, out = os.path.join(scratch_dir, "deaths"), os.path.join(scratch_dir, "silver")
+    # Made-up registrations: one comes twice, one has no cause.
+    rows = [("2001", "Males", "A1", "Area", None, cause, *[0] * 21) for cause in ("a", "a", "b", None)]
+    for run in range(2):
+        more = [("2002", *rows[0][1:])] if run else rows
+        spark.createDataFrame(more, DEATHS_SCHEMA).write.mode("append").parquet(source)
+        checkpoint = os.path.join(scratch_dir, f"ckpt-{run}")
+        run_silver_stream(spark.readStream.schema(DEATHS_SCHEMA).parquet(source), medallion.DEATHS, out,
+                          os.path.join(scratch_dir, f"quarantine-{run}"), checkpoint)
+        assert not os.path.exists(os.path.join(checkpoint, "clean", "state"))
+    found = spark.read.parquet(out).select("year", "cause_of_death_description").collect()
+    assert sorted(map(tuple, found)) == [("2001", "a"), ("2001", "b"), ("2002", "a")]
+
+
 def test_streams_follow_their_input_in_one_session(spark, sf001, scratch_dir):
     """A table may be a folder of part files, and a second call must not return the first one's rows."""
     part = spark.read.parquet(f"{sf001}/catalog_commits.parquet").where("commit_id % 2 = 0")
