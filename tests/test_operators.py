@@ -68,6 +68,16 @@ def test_drop_duplicate_rows_nan_null_and_signed_zero(spark):
     assert sum(1 for v in values if v is not None and math.isnan(v)) == 1
 
 
+def test_drop_duplicate_rows_of_gathered_rows(spark):
+    rows = [(1, "a", None, math.nan), (1, "a", None, math.nan), (1, "a", 0, 0.0), (1, "a", 0, -0.0),
+            (None, "a", None, None), (None, "a", None, None), (2, None, 1, 1.0), (3, None, 1, 1.0)]
+    df = spark.createDataFrame(rows, "area int, `a.b` string, n int, x double").select("x", "area", F.col("`a.b`"), "n")
+    out = drop_duplicate_rows(df.repartition("area"), ("area",))
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert out.schema == df.schema and out.count() == 5
+    assert rows_of_spark(out) == rows_of_spark(drop_duplicate_rows(df))
+
+
 def test_drop_duplicate_rows_with_maps_and_lists(spark):
     # Made-up commit-like rows: equal maps in a different insertion order are equal rows.
     rows = [(1, {"a": "1", "b": "2"}, ["x", "y"]), (1, {"b": "2", "a": "1"}, ["x", "y"]),
