@@ -46,7 +46,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token pieces with their ids and their place in sequences of 1024 tokens; repeated rows each get one."""
-    return packing.pack_pieces(packing.token_pieces(docs, packing.read_ranks()))
+    return packing.pack_with_ids(docs, packing.read_ranks())
 
 
 STAGES = [

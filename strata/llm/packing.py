@@ -28,6 +28,8 @@ END_OF_DOCUMENT = 2
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Marks the end of a text in the tokenizer's own training data; a text that holds it gets its id.
 SPECIAL = "<|endoftext|>"
+#: Puts ids of 0 to 65,535 in the range of 16-bit numbers.
+NARROW_SHIFT = 2 ** 15
 #: Items packed together in one task; more are packed in several blocks.
 BLOCK_ITEMS = 200_000
 
@@ -55,7 +57,7 @@ def text_encoder(ranks: bytes) -> Callable[[str], list[int]]:
 
 
 def token_pieces(docs: DataFrame, ranks: bytes, size: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT,
-                 keep_ids: bool = True) -> DataFrame:
+                 keep_ids: bool = True, narrow: bool = False) -> DataFrame:
     """Tokenize ``docs(doc_id, text)`` and cut only what is longer than ``size``.
 
     ``ranks`` is the content of a byte-pair rank file; the id after its last one stands for
@@ -63,8 +65,11 @@ def token_pieces(docs: DataFrame, ranks: bytes, size: int = SEQUENCE_TOKENS, end
     null or empty text consists of it alone. Returns per piece: ``doc_id``, ``piece`` (from
     0), ``start`` (tokens of the document before it), ``length``, ``ids_crc32`` (of the ids as
     little-endian 32-bit numbers) and, with ``keep_ids``, the ``ids``. All pieces of a cut
-    document but the first are full. Other columns are ignored.
+    document but the first are full. Other columns are ignored. With ``narrow``, ids are 16-bit
+    numbers, less by ``NARROW_SHIFT``; they must be below 65,536.
     """
+    shift, kind, sql_type = (NARROW_SHIFT, np.int16, "smallint") if narrow else (0, np.int32, "int")
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plain = text_encoder(ranks)
         special_id = len(ranks.splitlines())
@@ -91,7 +96,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, size: int = SEQUENCE_TOKENS, end
                     starts.append(start)
                     lengths.append(end - start)
                     sums.append(zlib.crc32(tokens[start:end].tobytes()))
-                    ids.append(tokens[start:end].astype(np.int32))
+                    ids.append((tokens[start:end].astype(np.int32) - shift).astype(kind))
             columns = {"doc_id": batch.column("doc_id").cast(pa.int64()).take(pa.array(rows, pa.int64())),
                        "piece": pa.array(pieces, pa.int32()), "start": pa.array(starts, pa.int64()),
                        "length": pa.array(lengths, pa.int64()), "ids_crc32": pa.array(sums, pa.int64())}
@@ -101,7 +106,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, size: int = SEQUENCE_TOKENS, end
             yield pa.RecordBatch.from_pydict(columns)
 
     return docs.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids)
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + f", ids array<{sql_type}>" * keep_ids)
 
 
 def best_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -202,6 +207,17 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
         *columns_of(pieces, "sequence_id", "offset"), "sequence_id", "offset")
 
 
+def pack_with_ids(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """All columns of :func:`token_pieces` and :func:`pack_pieces` for ``docs``.
+
+    The ids are most of the data that is stored and shuffled on the way, so those of a small enough
+    vocabulary travel as 16-bit numbers.
+    """
+    narrow = len(ranks.splitlines()) < 2 ** 16
+    packed = pack_pieces(token_pieces(docs, ranks, narrow=narrow))
+    return packed.withColumn("ids", F.transform("ids", lambda i: i.cast("int") + NARROW_SHIFT)) if narrow else packed
+
+
 def read_ranks(folder: str | None = None) -> bytes:
     """The rank file of a folder of tokenizers, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as file:

@@ -50,16 +50,19 @@ def _with_repeated_words(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("hashes")
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``host``, ``text_key`` and the counts that the rules need, one row per document."""
+def text_statistics(docs: DataFrame, *others: str) -> DataFrame:
+    """``doc_id``, ``host``, ``text_key`` and the counts that the rules need, one row per document.
+
+    The ``others`` are columns of ``docs`` to keep beside them.
+    """
     text = F.coalesce("text", F.lit(""))
     split = docs.select(
-        "doc_id", F.coalesce("source", F.lit("")).alias("host"), F.xxhash64(text).alias("text_key"),
+        *others, "doc_id", F.coalesce("source", F.lit("")).alias("host"), F.xxhash64(text).alias("text_key"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"), words(text).alias("words"),
         F.filter(lines(text), lambda line: stripped(line) != "").alias("lines"))
-    # The texts end here; from now on rows hold only counts and hashes.
+    # The texts end here; from now on rows hold only counts, hashes and what was asked for.
     return _with_repeated_words(split.select(
-        "doc_id", "host", "text_key", F.size("words").cast("long").alias("n_words"),
+        *others, "doc_id", "host", "text_key", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("lines", lambda x: F.struct(F.xxhash64(stripped(x)).alias("key"),
@@ -94,9 +97,18 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     fails; a null source is a host of its own. Repeated rows are judged alike. Other columns
     are ignored.
     """
-    statistics = stored(text_statistics(docs), "text_statistics")
-    failed = ((F.col("n_words") < MIN_WORDS)
-              | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT))
+    return _judged(stored(text_statistics(docs), "text_statistics"))
+
+
+def _fails_alone() -> Column:
+    """Whether a text is rejected for what it is by itself, from its statistics."""
+    return ((F.col("n_words") < MIN_WORDS)
+            | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT))
+
+
+def _judged(statistics: DataFrame) -> DataFrame:
+    """What :func:`judge_quality` returns, from stored statistics."""
+    failed = _fails_alone()
     furniture = F.coalesce("n_furniture_chars", F.lit(0).cast("long"))
     line_chars = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda total, n: total + n)
     return (statistics.withColumn("line_chars", line_chars).drop("lines").join(stored(_furniture_chars(statistics), "furniture_words"), ["host", "text_key"], "left")
@@ -107,12 +119,18 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """``docs``, with all its columns, less the documents that :func:`judge_quality` rejects."""
+    """``docs``, with all its columns, less the documents that :func:`judge_quality` rejects.
+
+    Most of these fail alone. The documents are stored beside their statistics, which tell; only the
+    few rejected for page furniture are looked up in a list.
+    """
+    rows = as_rows(docs).select("doc", "doc.doc_id", "doc.text", "doc.source")
+    statistics = stored(text_statistics(rows, "doc"), "documents_with_statistics")
     rejected = stored_alone(
-        lambda: judge_quality(docs).where(~F.col("kept")).select("doc_id", "text_key").distinct(), "rejected")
-    same = (F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))
-            & (F.xxhash64(F.coalesce("doc.text", F.lit(""))) == F.col("text_key")))
-    return as_rows(docs).join(rejected, same, "left_anti").select(columns_of(docs))
+        lambda: _judged(statistics.drop("doc")).where(~F.col("kept") & ~F.col("base_failed"))
+        .select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct(), "rejected")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    return statistics.where(~_fails_alone()).join(rejected, same, "left_anti").select(columns_of(docs))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

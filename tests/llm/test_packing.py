@@ -5,7 +5,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from rows import documents
-from strata.llm.packing import best_fit, pack_pieces, read_ranks, token_pieces
+from strata.llm.packing import best_fit, pack_pieces, pack_with_ids, read_ranks, token_pieces
 
 TEXTS = [(1, None), (2, ""), (3, "a  b   c\n\n\n d"), (4, "x" * 20_000), (5, " " * 5_000), (6, "<|endoftext|> it's<|endoftext|><|endoftext|>"),
          (7, "é\u3000b 😀  \n"), (8, "one two " * 3_000), (9, "w " * 1023), (None, "w"), (9, "w")]
@@ -28,6 +28,15 @@ def test_pieces_restore_the_ids_and_fill_sequences(spark):
     assert max(ends.values()) <= 1024 and len(ends) == -(-sum(r.length for r in rows) // 1024)
 
 
+def test_ids_travel_as_short_numbers_and_come_back_whole(spark):
+    docs = documents(spark, TEXTS)
+    assert token_pieces(docs, read_ranks(), narrow=True).schema["ids"].dataType.elementType.simpleString() == "smallint"
+    whole, packed = token_pieces(docs, read_ranks()), pack_with_ids(docs, read_ranks())
+    assert packed.select(whole.columns).schema == whole.schema
+    assert sorted(map(repr, packed.select(whole.columns).collect())) == sorted(map(repr, whole.collect()))
+    assert max(max(r.ids) for r in packed.collect()) >= 2 ** 15
+
+
 def test_best_fit_leaves_the_least_room():
     bins, offsets, used = best_fit(np.array([4, 6, 7, 3]), 10)
     assert used == 2 and bins[0] == bins[1] and bins[2] == bins[3]

@@ -1,6 +1,7 @@
 from collections import Counter
 
 from rows import LOWER, documents, words
+from strata.llm import quality
 from strata.llm.line_duplicates import drop_frequent_lines
 from strata.llm.quality import judge_quality, keep_good_documents
 
@@ -35,6 +36,15 @@ def test_documents_of_furniture_go_but_copies_stay(spark):
     assert {r.doc_id for r in kept.collect()} == {0} | {doc_id for doc_id, _ in copies + rich}
 
 
+def test_only_documents_of_furniture_are_looked_up_in_a_list(spark, monkeypatch):
+    menu = "\n".join(" ".join(f"menu{i}{j}" for j in range(12)) for i in range(6))
+    docs = documents(spark, [(i, f"{menu}\nw{i}") for i in range(25)] + [(100 + i, f"short {i}") for i in range(30)])
+    lists, stored_alone = [], quality.stored_alone
+    monkeypatch.setattr(quality, "stored_alone", lambda *to: lists.append(stored_alone(*to)) or lists[-1])
+    assert [r.doc_id for r in keep_good_documents(docs).collect()] == [0]
+    assert [rejected.count() for rejected in lists] == [24]
+
+
 def test_furniture_of_a_part_of_a_large_host(spark):
     menu = "\n".join(" ".join(f"menu{i}{j}" for j in range(12)) for i in range(6))
     own = [(i, f"{menu}\nw{i}") for i in range(25)]
